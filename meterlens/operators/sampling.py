@@ -136,10 +136,9 @@ def balanced_weights(df: DataFrame, label: str = "target") -> DataFrame:
     """Weight ``N / (2 * N_c)`` per row, so each class carries half the total weight."""
     sizes = class_sizes(df, label)
     n = sum(sizes.values())
-    k = len(sizes)
     expr = None
     for cls, nc in sizes.items():
-        w = F.lit(n / (k * nc))
+        w = F.lit(n / (2 * nc))
         cond = F.col(label).eqNullSafe(F.lit(cls))
         expr = F.when(cond, w) if expr is None else expr.when(cond, w)
     return df.withColumn("weight", expr.cast("double"))
