@@ -64,8 +64,6 @@ FEATURE_INVOICE_COLUMNS = [
     "reading_remarque",
     "counter_coefficient",
     *TIERS,
-    "old_index",
-    "new_index",
     "months_number",
     "counter_type",
 ]
