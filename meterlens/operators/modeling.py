@@ -233,11 +233,11 @@ def cross_validate(
     on their own, so no copy of a validation row reaches training.
     """
     folds = sorted(r[0] for r in data.select(fold_col).distinct().collect())
-    trains = {}
+    trains, valids = {}, {}
     for k in folds:
         train = data.filter(F.col(fold_col) != k)
-        trains[k] = (prepare_train(train) if prepare_train else train).cache()
-    valids = {k: data.filter(F.col(fold_col) == k).cache() for k in folds}
+        trains[k] = sized_for_training((prepare_train(train) if prepare_train else train).cache())
+        valids[k] = sized_for_training(data.filter(F.col(fold_col) == k).cache())
 
     def run(job):
         params, k = job

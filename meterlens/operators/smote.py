@@ -11,12 +11,13 @@ weight, so duplicates never produce all-pairs blocks.
 from __future__ import annotations
 
 import itertools
+import uuid
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlens.operators.ranking import hash_ranks, seeded_hash
-from meterlens.sources.storage import checkpoint
+from meterlens.sources.storage import checkpoint, output_path
 
 
 def _distance(cols: list[str], left: str, right: str) -> Column:
@@ -45,7 +46,9 @@ def nearest_vectors(vectors: DataFrame, cols: list[str], k: int, max_rounds: int
     offsets = [list(o) for o in itertools.product([-1, 0, 1], repeat=d)]
     need = F.greatest(F.lit(k) - (F.col("w") - 1), F.lit(0))
     pending = vectors.withColumn("need", need).filter(F.col("need") > 0)
-    settled = []
+    # Settled neighbours of every round are appended to one written table.
+    settled_dir = output_path(spark, "work", f"neighbours-{uuid.uuid4().hex}")
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(settled_dir)
     for _ in range(max_rounds):
         cell = F.array(*[F.floor((F.col(c) - F.lit(lows[c])) / F.lit(size)).cast("long") for c in cols])
         everyone = vectors.withColumn("_cell", cell)
@@ -77,16 +80,14 @@ def nearest_vectors(vectors: DataFrame, cols: list[str], k: int, max_rounds: int
             ((F.col("_got") >= F.col("need")) & (F.col("_far") <= F.lit(size))) | (F.col("_cands") >= F.lit(n_vec - 1))
         ).select("vid")
         # Each round is cut from the lineage, so later rounds never recompute earlier joins.
-        found = checkpoint(kept.join(done, "vid", "left_semi").select("vid", "nid", "dist", "nw"))
-        settled.append(found)
+        kept.join(done, "vid", "left_semi").select(
+            "vid", "nid", "dist", F.col("nw").cast("bigint").alias("nw")
+        ).write.mode("append").parquet(settled_dir)
         pending = checkpoint(pending.join(done, "vid", "left_anti"))
         if pending.isEmpty() or size >= span:
             break
         size *= 2
-    result = settled[0]
-    for part in settled[1:]:
-        result = result.unionByName(part)
-    return result
+    return spark.read.schema(schema).parquet(settled_dir)
 
 
 def smote(
@@ -108,21 +109,34 @@ def smote(
     if n_new <= 0 or m == 0:
         return spark.createDataFrame([], out_schema)
     vid = seeded_hash(0, *[F.col(c) for c in cols])
-    vectors = points.groupBy(*cols).agg(F.count(F.lit(1)).alias("w")).withColumn("vid", vid)
+    # Materialised once: the neighbour search and the slot table both join it to itself.
+    vectors = checkpoint(points.groupBy(*cols).agg(F.count(F.lit(1)).alias("w")).withColumn("vid", vid))
     neighbours = nearest_vectors(vectors, cols, k)
 
-    # Slots 0..s-1 of each vector: its own duplicates first (distance 0), then neighbours by distance.
-    own = vectors.select("vid", F.explode(F.sequence(F.lit(1), F.least(F.col("w") - 1, F.lit(k)))).alias("_c")).filter(
-        F.col("w") > 1
-    ).select("vid", F.col("vid").alias("nid"), F.lit(0.0).alias("dist"), F.lit(0).alias("_grp"), "_c")
-    others = neighbours.select(
-        "vid", "nid", "dist", F.lit(1).alias("_grp"), F.explode(F.sequence(F.lit(1), F.least(F.col("nw"), F.lit(k)))).alias("_c")
+    # Slots 0..s-1 of each vector: its own duplicates first (distance 0), then its
+    # neighbours by distance, each repeated by its weight; at most k slots per vector.
+    entry = "struct<grp:int,dist:double,nid:bigint,nw:bigint>"
+    nbr_lists = neighbours.groupBy("vid").agg(
+        F.collect_list(
+            F.struct(F.lit(1).alias("grp"), F.col("dist"), F.col("nid"), F.col("nw").cast("bigint").alias("nw"))
+        ).alias("nbrs")
     )
-    slot_order = Window.partitionBy("vid").orderBy("_grp", "dist", "nid", "_c")
-    slots = own.unionByName(others).withColumn("slot", F.row_number().over(slot_order) - 1).filter(F.col("slot") < k)
-    slots = slots.join(
-        vectors.select(F.col("vid").alias("nid"), *[F.col(c).alias(f"y_{c}") for c in cols]), "nid", "inner"
-    ).select("vid", "slot", *[f"y_{c}" for c in cols])
+    self_entry = F.struct(
+        F.lit(0).alias("grp"), F.lit(0.0).alias("dist"), F.col("vid").alias("nid"), F.lit(1).cast("bigint").alias("nw")
+    )
+    listed = F.coalesce(F.col("nbrs"), F.array_repeat(self_entry, 0).cast(f"array<{entry}>"))
+    entries = F.concat(
+        F.array_repeat(self_entry, F.least(F.col("w") - 1, F.lit(k)).cast("int")).cast(f"array<{entry}>"),
+        F.flatten(F.transform(listed, lambda n: F.array_repeat(n, F.least(n["nw"], F.lit(k)).cast("int")))),
+    )
+    slotted = vectors.join(nbr_lists, "vid", "left").select(
+        "vid", F.posexplode(F.slice(F.array_sort(entries), 1, k)).alias("slot", "e")
+    )
+    slots = slotted.join(
+        vectors.select(F.col("vid").alias("nid"), *[F.col(c).alias(f"y_{c}") for c in cols]),
+        F.col("e.nid") == F.col("nid"),
+        "inner",
+    ).select("vid", F.col("slot").cast("bigint").alias("slot"), *[f"y_{c}" for c in cols])
     n_slots = slots.groupBy("vid").agg(F.count(F.lit(1)).alias("n_slots"))
 
     ranked = hash_ranks(points, [key], seed).withColumn("vid", vid)

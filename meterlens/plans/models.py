@@ -123,7 +123,7 @@ def _logistic_search(data: DataFrame, numeric_codes: bool = False, grid: dict |
 
     results = ml.cross_validate(folded, make, ml.grid(grid or LOGISTIC_GRID), prepare)
     best = min(results, key=lambda r: (r["rank"], r["params"]))["candidate"]
-    full = prepare(train).cache()
+    full = ml.sized_for_training(prepare(train).cache())
     model = make(best, full).fit(full)
     return results, model, full
 
@@ -147,7 +147,7 @@ def _forest_search(data: DataFrame, n_iter: int = 50, space: dict | None = None,
     candidates = ml.random_candidates(space or FOREST_SPACE, n_iter, SEED)
     results = ml.cross_validate(folded, make, candidates, prepare)
     best = min(results, key=lambda r: (r["rank"], r["params"]))["candidate"]
-    full = prepare(train).cache()
+    full = ml.sized_for_training(prepare(train).cache())
     model = make(best, full).fit(full)
     return results, model, full
 
@@ -328,7 +328,7 @@ def fraud_boosted_trees_deep(spark: SparkSession, sf_dir: str) -> DataFrame:
     space = {"depth": [5, 7], "rounds": [50, 100], "rate": [0.05]}
     results = ml.cross_validate(folded, make, ml.grid(space), _oversampled)
     best = min(results, key=lambda r: (r["rank"], r["params"]))["candidate"]
-    full = _oversampled(train).cache()
+    full = ml.sized_for_training(_oversampled(train).cache())
     model = make(best, full).fit(full)
     _save(model, spark, "fraud_boosted_trees_deep")
     return _predictions(model, data.filter(F.col("split") == "test"))

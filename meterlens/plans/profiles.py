@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from meterlens.functions.billing import tier_total
 from meterlens.functions.dates import parse_dmy_date
 from meterlens.operators.cleaning import unique_rows
+from meterlens.operators.quantiles import exact_quantiles
 from meterlens.plans import features
 from meterlens.plans import oracle
 from meterlens.schemas import TIERS
@@ -122,35 +123,27 @@ def table_info(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def describe_numeric(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Count, mean, sample deviation, minimum, interpolated quartiles and maximum per numeric measure."""
-    inv = read_table(spark, sf_dir, "invoice_train")
-    stats = []
-    for c in NUMERIC_MEASURES:
-        v = F.col(c).cast("double")
-        stats += [
-            F.count(v).alias(f"{c}__count"),
-            F.avg(v).alias(f"{c}__mean"),
-            F.stddev_samp(v).alias(f"{c}__std"),
-            F.min(v).alias(f"{c}__min"),
-            F.percentile(v, [0.25, 0.5, 0.75]).alias(f"{c}__q"),
-            F.max(v).alias(f"{c}__max"),
-        ]
-    wide = inv.agg(*stats)
-    rows = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"{c}__count").alias("count"),
-            F.col(f"{c}__mean").alias("mean"),
-            F.col(f"{c}__std").alias("std"),
-            F.col(f"{c}__min").alias("min"),
-            F.col(f"{c}__q")[0].alias("q25"),
-            F.col(f"{c}__q")[1].alias("q50"),
-            F.col(f"{c}__q")[2].alias("q75"),
-            F.col(f"{c}__max").alias("max"),
-        )
-        for c in NUMERIC_MEASURES
-    ]
-    return wide.select(F.explode(F.array(*rows)).alias("p")).select("p.*")
+    """Count, mean, sample deviation, minimum, interpolated quartiles and maximum per numeric measure.
+
+    Moments come from one aggregation; quartiles are exact but bounded in memory
+    (see ``operators.quantiles``), on the measures in long form.
+    """
+    inv = read_table(spark, sf_dir, "invoice_train").select(*NUMERIC_MEASURES)
+    long = inv.select(
+        _long([(c, F.col(c).cast("double")) for c in NUMERIC_MEASURES], "column_name", "v").alias("p")
+    ).select("p.*")
+    moments = long.groupBy("column_name").agg(
+        F.count("v").alias("count"),
+        F.avg("v").alias("mean"),
+        F.stddev_samp("v").alias("std"),
+        F.min("v").alias("min"),
+        F.max("v").alias("max"),
+    )
+    quartiles = exact_quantiles(long, ["column_name"], "v", [0.25, 0.5, 0.75])
+    return moments.join(quartiles, "column_name", "left").select(
+        "column_name", "count", "mean", "std", "min",
+        F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75"), "max",
+    )
 
 
 def missing_report(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -355,7 +348,11 @@ def class_density(spark: SparkSession, sf_dir: str, points: int = 200) -> DataFr
 
 
 def consumption_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per client, min, max, median, sum and sample deviation of each tier's monthly rate, and the label."""
+    """Per client, min, max, median, sum and sample deviation of each tier's monthly rate, and the label.
+
+    Medians are exact but never hold a whole client in one buffer: a bulk
+    account's rates are bracketed by a sketch and only the bracket is ranked.
+    """
     inv = unique_rows(read_table(spark, sf_dir, "invoice_train"), ["invoice_id", "client_id", *TIERS, "months_number"])
     rates = inv.filter(F.col("months_number") != 0).select(
         "client_id", *[(F.col(t) / F.col("months_number")).alias(t) for t in TIERS]
@@ -365,13 +362,25 @@ def consumption_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
         aggs += [
             F.min(t).alias(f"{t}_min"),
             F.max(t).alias(f"{t}_max"),
-            F.median(t).alias(f"{t}_median"),
             F.coalesce(F.sum(t), F.lit(0.0)).alias(f"{t}_sum"),
             F.stddev_samp(t).alias(f"{t}_std"),
         ]
     per_client = rates.groupBy("client_id").agg(*aggs)
+    long = rates.select("client_id", _long([(t, F.col(t)) for t in TIERS], "tier", "v").alias("p")).select(
+        "client_id", "p.tier", "p.v"
+    )
+    medians = (
+        exact_quantiles(long, ["client_id", "tier"], "v", [0.5])
+        .groupBy("client_id")
+        .pivot("tier", TIERS)
+        .agg(F.first("q0"))
+    )
+    medians = medians.select("client_id", *[F.col(t).alias(f"{t}_median") for t in TIERS])
     clients = read_table(spark, sf_dir, "client_train").select("client_id", F.col("target").cast("double").alias("target_mean"))
-    return per_client.join(clients, "client_id", "inner")
+    ordered = [f"{t}_{s}" for t in TIERS for s in ["min", "max", "median", "sum", "std"]]
+    return per_client.join(medians, "client_id", "left").join(clients, "client_id", "inner").select(
+        "client_id", *ordered, "target_mean"
+    )
 
 
 def tier_usage_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
