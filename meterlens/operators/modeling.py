@@ -221,7 +221,8 @@ def random_candidates(space: dict[str, list], n_iter: int, seed: int) -> list[di
 
 def cross_validate(
     data: DataFrame,
-    make_pipeline: Callable[[dict, DataFrame], Pipeline],
+    preprocess: Callable[[DataFrame], Pipeline],
+    estimator: Callable[[dict, DataFrame], object],
     candidates: list[dict],
     prepare_train: Callable[[DataFrame], DataFrame] | None = None,
     fold_col: str = "fold",
@@ -230,19 +231,25 @@ def cross_validate(
     """Mean and population deviation of fraud-class F1 over the folds, per candidate.
 
     Each fold's training rows go through ``prepare_train`` (resampling, weights)
-    on their own, so no copy of a validation row reaches training.
+    on their own, so no copy of a validation row reaches training. The
+    preprocessing is fitted once per fold on its training rows, and the
+    transformed fold is cached for every candidate's fit.
     """
     folds = sorted(r[0] for r in data.select(fold_col).distinct().collect())
     trains, valids = {}, {}
     for k in folds:
         train = data.filter(F.col(fold_col) != k)
-        trains[k] = sized_for_training((prepare_train(train) if prepare_train else train).cache())
-        valids[k] = sized_for_training(data.filter(F.col(fold_col) == k).cache())
+        train = sized_for_training((prepare_train(train) if prepare_train else train).cache())
+        fitted = preprocess(train).fit(train)
+        trains[k] = sized_for_training(fitted.transform(train).cache())
+        valids[k] = sized_for_training(fitted.transform(data.filter(F.col(fold_col) == k)).cache())
 
     def run(job):
         params, k = job
-        model = make_pipeline(params, trains[k]).fit(trains[k])
-        return params_text(params), fraud_f1(score(model, valids[k]))
+        model = estimator(params, trains[k]).fit(trains[k])
+        pred = model.transform(valids[k]).withColumn("probability", vector_to_array("probability")[1])
+        pred = pred.withColumn("prediction", (F.col("probability") >= F.lit(0.5)).cast("int"))
+        return params_text(params), fraud_f1(pred)
 
     jobs = [(p, k) for p in candidates for k in folds]
     workers = parallelism or min(8, data.sparkSession.sparkContext.defaultParallelism)

@@ -116,15 +116,16 @@ def _logistic_search(data: DataFrame, numeric_codes: bool = False, grid: dict |
     def prepare(df: DataFrame) -> DataFrame:
         return ml.class_weight_column(_oversampled(df), balanced=True)
 
-    def make(params: dict, fold_train: DataFrame) -> Pipeline:
-        stages = _prep_stages(fold_train, numeric, text, "onehot")
-        lr = ml.logistic(params, fold_train.count(), weighted=params.get("class_weight") == "balanced")
-        return Pipeline(stages=stages + [lr])
+    def preprocess(fold_train: DataFrame) -> Pipeline:
+        return Pipeline(stages=_prep_stages(fold_train, numeric, text, "onehot"))
 
-    results = ml.cross_validate(folded, make, ml.grid(grid or LOGISTIC_GRID), prepare)
+    def estimator(params: dict, fold_train: DataFrame):
+        return ml.logistic(params, fold_train.count(), weighted=params.get("class_weight") == "balanced")
+
+    results = ml.cross_validate(folded, preprocess, estimator, ml.grid(grid or LOGISTIC_GRID), prepare)
     best = min(results, key=lambda r: (r["rank"], r["params"]))["candidate"]
     full = ml.sized_for_training(prepare(train).cache())
-    model = make(best, full).fit(full)
+    model = Pipeline(stages=preprocess(full).getStages() + [estimator(best, full)]).fit(full)
     return results, model, full
 
 
@@ -137,18 +138,20 @@ def _forest_search(data: DataFrame, n_iter: int = 50, space: dict | None = None,
     def prepare(df: DataFrame) -> DataFrame:
         return ml.class_weight_column(_oversampled(df), balanced=True)
 
-    def make(params: dict, fold_train: DataFrame) -> Pipeline:
-        stages = _prep_stages(fold_train, numeric, text, "index")
+    def preprocess(fold_train: DataFrame) -> Pipeline:
+        return Pipeline(stages=_prep_stages(fold_train, numeric, text, "index"))
+
+    def estimator(params: dict, fold_train: DataFrame):
         merged = {**defaults, **params}
         share = merged["feature_share"]
         merged["feature_share"] = share if share in ("sqrt", "all", "log2", "onethird") else str(float(share))
-        return Pipeline(stages=stages + [ml.forest(merged, weighted=True, seed=SEED)])
+        return ml.forest(merged, weighted=True, seed=SEED)
 
     candidates = ml.random_candidates(space or FOREST_SPACE, n_iter, SEED)
-    results = ml.cross_validate(folded, make, candidates, prepare)
+    results = ml.cross_validate(folded, preprocess, estimator, candidates, prepare)
     best = min(results, key=lambda r: (r["rank"], r["params"]))["candidate"]
     full = ml.sized_for_training(prepare(train).cache())
-    model = make(best, full).fit(full)
+    model = Pipeline(stages=preprocess(full).getStages() + [estimator(best, full)]).fit(full)
     return results, model, full
 
 
@@ -218,6 +221,7 @@ def forest_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _boosted_fit(train: DataFrame, params: dict, numeric_codes: bool = False, weighted: bool = False,
                  categorical_numeric=None) -> PipelineModel:
+    train = ml.sized_for_training(train.cache())
     numeric, text = _columns(train, numeric_codes)
     stages = _prep_stages(train, numeric, text, "index", categorical_numeric)
     bins = _max_bins(train, text + list(categorical_numeric or []))
@@ -321,15 +325,17 @@ def fraud_boosted_trees_deep(spark: SparkSession, sf_dir: str) -> DataFrame:
     numeric, text = _columns(train, False)
     folded = checkpoint(sampling.stratified_folds(train, 5, SEED, [KEY]))
 
-    def make(params: dict, fold_train: DataFrame) -> Pipeline:
-        stages = _prep_stages(fold_train, numeric, text, "index")
-        return Pipeline(stages=stages + [ml.boosted({**params, "leaf": 20}, seed=SEED)])
+    def preprocess(fold_train: DataFrame) -> Pipeline:
+        return Pipeline(stages=_prep_stages(fold_train, numeric, text, "index"))
+
+    def estimator(params: dict, fold_train: DataFrame):
+        return ml.boosted({**params, "leaf": 20}, seed=SEED)
 
     space = {"depth": [5, 7], "rounds": [50, 100], "rate": [0.05]}
-    results = ml.cross_validate(folded, make, ml.grid(space), _oversampled)
+    results = ml.cross_validate(folded, preprocess, estimator, ml.grid(space), _oversampled)
     best = min(results, key=lambda r: (r["rank"], r["params"]))["candidate"]
     full = ml.sized_for_training(_oversampled(train).cache())
-    model = make(best, full).fit(full)
+    model = Pipeline(stages=preprocess(full).getStages() + [estimator(best, full)]).fit(full)
     _save(model, spark, "fraud_boosted_trees_deep")
     return _predictions(model, data.filter(F.col("split") == "test"))
 
