@@ -69,3 +69,13 @@ def test_smote_rows_lie_between_a_point_and_one_of_its_neighbours(spark):
             u = np.dot(s - x, step) / np.dot(step, step)
             ok = ok or (-1e-9 <= u <= 1 + 1e-9 and np.allclose(x + u * step, s, atol=1e-7))
         assert ok, r
+
+
+def test_join_with_suffixes(spark):
+    from meterlens.operators.joins import join_with_suffixes
+
+    a = spark.createDataFrame([("c1", 1, 0.5)], "client_id string, target int, x double")
+    b = spark.createDataFrame([("c1", 1, 2.0), ("c2", 0, 3.0)], "client_id string, target int, y double")
+    out = join_with_suffixes(a, b)
+    assert out.columns == ["client_id", "target_x", "x", "target_y", "y"]
+    assert out.count() == 1
