@@ -20,7 +20,7 @@ from meterlens.functions.billing import (
     tier_total,
 )
 from meterlens.functions.dates import date_serial, parse_dmy_date
-from meterlens.operators.aggregates import aggregate_by_spec, spec_from_rows
+from meterlens.operators.aggregates import aggregate_by_spec, safe_mode, spec_from_rows
 from meterlens.operators.cleaning import clean_invoices, unique_rows, with_parsed_date
 from meterlens.operators.encoding import fit_vocabulary, one_hot
 from meterlens.operators.history import previous_row
@@ -213,7 +213,7 @@ def encoded(df: DataFrame, columns: list[str] | None = None, vocabulary: dict |
 # ---------------------------------------------------------------- queries
 
 
-def _tables(spark: SparkSession, sf_dir: str, labelled: bool = True) -> tuple[DataFrame, DataFrame]:
+def billing_tables(spark: SparkSession, sf_dir: str, labelled: bool = True) -> tuple[DataFrame, DataFrame]:
     suffix = "train" if labelled else "test"
     return read_table(spark, sf_dir, f"client_{suffix}"), read_table(spark, sf_dir, f"invoice_{suffix}")
 
@@ -231,61 +231,61 @@ def clean_invoices_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def client_features_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Main client export: modal codes, top remark, tier means and fuel flags."""
-    clients, invoices = _tables(spark, sf_dir)
+    clients, invoices = billing_tables(spark, sf_dir)
     return _export(spark, client_profile(clients, invoices, "mean"), "client_features_mean")
 
 
 def client_features_sum(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Client export with each tier summed over kept invoices."""
-    clients, invoices = _tables(spark, sf_dir)
+    clients, invoices = billing_tables(spark, sf_dir)
     return _export(spark, client_profile(clients, invoices, "sum"), "client_features_sum")
 
 
 def client_features_max_change(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Client export whose tiers hold the largest change between neighbouring raw invoices."""
-    clients, invoices = _tables(spark, sf_dir)
+    clients, invoices = billing_tables(spark, sf_dir)
     return _export(spark, client_profile(clients, invoices, "max_change"), "client_features_max_change")
 
 
 def client_features_normalised(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Client export whose tiers hold the peak monthly share of the invoice total."""
-    clients, invoices = _tables(spark, sf_dir)
+    clients, invoices = billing_tables(spark, sf_dir)
     return _export(spark, client_profile(clients, invoices, "norm"), "client_features_normalised")
 
 
 def client_features_mean_encoded(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mean export with the five text code columns one-hot encoded."""
-    clients, invoices = _tables(spark, sf_dir)
+    clients, invoices = billing_tables(spark, sf_dir)
     return _export(spark, encoded(client_profile(clients, invoices, "mean")), "client_features_mean_encoded")
 
 
 def client_features_sum_encoded(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sum export with the five text code columns one-hot encoded."""
-    clients, invoices = _tables(spark, sf_dir)
+    clients, invoices = billing_tables(spark, sf_dir)
     return _export(spark, encoded(client_profile(clients, invoices, "sum")), "client_features_sum_encoded")
 
 
 def unlabelled_client_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mean export of the unlabelled clients to be scored."""
-    clients, invoices = _tables(spark, sf_dir, labelled=False)
+    clients, invoices = billing_tables(spark, sf_dir, labelled=False)
     return _export(spark, client_profile(clients, invoices, "mean"), "unlabelled_client_features")
 
 
 def invoice_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Invoice-grain export: kept invoices with client attributes and fuel flags."""
-    clients, invoices = _tables(spark, sf_dir)
+    clients, invoices = billing_tables(spark, sf_dir)
     return _export(spark, invoice_table(clients, invoices), "invoice_features")
 
 
 def invoice_features_encoded(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Invoice-grain export with the five text code columns one-hot encoded."""
-    clients, invoices = _tables(spark, sf_dir)
+    clients, invoices = billing_tables(spark, sf_dir)
     return _export(spark, encoded(invoice_table(clients, invoices)), "invoice_features_encoded")
 
 
 def invoice_features_normalised(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Invoice-grain export with the invoice total and monthly tier shares."""
-    clients, invoices = _tables(spark, sf_dir)
+    clients, invoices = billing_tables(spark, sf_dir)
     return _export(spark, invoice_table(clients, invoices, normalised=True), "invoice_features_normalised")
 
 
@@ -304,13 +304,13 @@ def client_features_by_spec(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def behaviour_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Behaviour features per labelled client, written to storage."""
-    clients, invoices = _tables(spark, sf_dir)
+    clients, invoices = billing_tables(spark, sf_dir)
     return _export(spark, behaviour(clients, invoices), "behaviour_features")
 
 
 def combined_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Max-change profile joined with the behaviour features, one label column."""
-    clients, invoices = _tables(spark, sf_dir)
+    clients, invoices = billing_tables(spark, sf_dir)
     profile = client_profile(clients, invoices, "max_change")
     extra = behaviour(clients, invoices).drop("target")
     return profile.join(extra, "client_id", "left")
@@ -318,7 +318,7 @@ def combined_features(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def basic_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Starter table: every labelled client with invoice count and mean tiers over raw invoices."""
-    clients, invoices = _tables(spark, sf_dir)
+    clients, invoices = billing_tables(spark, sf_dir)
     inv = unique_rows(invoices, ["invoice_id", "client_id", *TIERS])
     agg = inv.groupBy("client_id").agg(
         F.count(F.lit(1)).alias("transactions_count"),
@@ -335,9 +335,7 @@ def client_modal_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     Invoices are aggregated per client before the join, and the register's own
     attributes, constant within a client, are their own most frequent value.
     """
-    from meterlens.operators.aggregates import safe_mode
-
-    clients, invoices = _tables(spark, sf_dir)
+    clients, invoices = billing_tables(spark, sf_dir)
     cols = [
         "invoice_id", "client_id", "tarif_type", "counter_statue", "counter_code",
         "reading_remarque", "counter_coefficient", "months_number", "counter_type", *TIERS,

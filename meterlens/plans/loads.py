@@ -39,8 +39,8 @@ def typed_client_load(spark: SparkSession, sf_dir: str) -> DataFrame:
 def inferred_load(spark: SparkSession, clients_csv: str, invoices_csv: str) -> DataFrame:
     """Client register and its invoices read from CSV with inferred types, joined per invoice.
 
-    Digit codes come back as numbers, which is how the exploration notebooks
-    see them; the feature jobs use declared types instead.
+    Digit codes come back as numbers, as quick exploratory loads see them; the
+    feature jobs use declared types instead.
     """
     clients = read_csv_inferred(spark, clients_csv)
     invoices = read_csv_inferred(spark, invoices_csv)

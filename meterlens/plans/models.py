@@ -48,7 +48,7 @@ BOOSTED_BEST = {"rounds": 200, "depth": 5, "rate": 0.1, "subsample": 0.8, "featu
 
 
 def _profile(spark: SparkSession, sf_dir: str, tiers: str = "mean") -> DataFrame:
-    clients, invoices = features._tables(spark, sf_dir)
+    clients, invoices = features.billing_tables(spark, sf_dir)
     return features.client_profile(clients, invoices, tiers)
 
 
@@ -248,7 +248,7 @@ def fraud_boosted_trees_undersampled(spark: SparkSession, sf_dir: str) -> DataFr
 
 
 def _behaviour_points(spark: SparkSession, sf_dir: str) -> DataFrame:
-    clients, invoices = features._tables(spark, sf_dir)
+    clients, invoices = features.billing_tables(spark, sf_dir)
     rows = features.behaviour(clients, invoices)
     complete = rows.dropna(subset=features.BEHAVIOUR_MEASURES)
     return complete.select(KEY, "target", *[F.col(c).cast("double").alias(c) for c in features.BEHAVIOUR_MEASURES])
@@ -346,7 +346,7 @@ CATEGORICAL = ["disrict", "client_catg", "region", "tarif_type", "counter_statue
 
 
 def combined_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    clients, invoices = features._tables(spark, sf_dir)
+    clients, invoices = features.billing_tables(spark, sf_dir)
     profile = features.client_profile(clients, invoices, "max_change")
     extra = features.behaviour(clients, invoices).drop("target")
     return profile.join(extra, KEY, "left")
@@ -357,7 +357,10 @@ def fraud_boosted_trees_categorical(spark: SparkSession, sf_dir: str) -> DataFra
     data = _split(combined_table(spark, sf_dir))
     train = ml.class_weight_column(data.filter(F.col("split") == "train"), positive_weight=3.0)
     cat_numeric = [c for c in CATEGORICAL if c not in ("disrict", "client_catg", "region", "tarif_type", "counter_code")]
-    model = _boosted_fit(train, {"rounds": 300, "depth": 8, "rate": 0.2}, weighted=True, categorical_numeric=cat_numeric)
+    # Depth-8 trees on a few thousand clients need a leaf floor and row subsampling to stand
+    # in for the leaf regularisation the categorical booster applies by default.
+    params = {"rounds": 300, "depth": 8, "rate": 0.2, "leaf": 10, "subsample": 0.8}
+    model = _boosted_fit(train, params, weighted=True, categorical_numeric=cat_numeric)
     _save(model, spark, "fraud_boosted_trees_categorical")
     return _predictions(model, data.filter(F.col("split") == "test"))
 
@@ -381,7 +384,7 @@ def score_unlabelled_clients(spark: SparkSession, sf_dir: str, rounds: int = 500
     model = Pipeline(stages=stages + [ml.boosted({"rounds": rounds}, seed=SEED)]).fit(train)
     path = _save(model, spark, "score_unlabelled_clients")
     reloaded = PipelineModel.load(path)
-    clients, invoices = features._tables(spark, sf_dir, labelled=False)
+    clients, invoices = features.billing_tables(spark, sf_dir, labelled=False)
     scoring = features.client_profile(clients, invoices, "mean")
     labels = ml.score(reloaded, scoring).select(KEY, F.col("prediction").alias("target"))
     return write_csv(labels, output_path(spark, "submissions", "score_unlabelled_clients"))

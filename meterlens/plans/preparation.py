@@ -50,7 +50,7 @@ def standardise(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def impute_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Max-change features with NULLs filled by each column's mean."""
-    clients, invoices = features._tables(spark, sf_dir)
+    clients, invoices = features.billing_tables(spark, sf_dir)
     cols = [f"{t}_max_change" for t in TIERS]
     profile = features.client_profile(clients, invoices, "max_change").select("client_id", *cols)
     return impute_with_means(profile, cols)
@@ -58,7 +58,7 @@ def impute_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def impute_zero(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mean tiers with zeros replaced by the mean of non-zero values."""
-    clients, invoices = features._tables(spark, sf_dir)
+    clients, invoices = features.billing_tables(spark, sf_dir)
     profile = features.client_profile(clients, invoices, "mean").select("client_id", *TIERS)
     return impute_zeros(profile, TIERS)
 
@@ -70,7 +70,7 @@ def impute_category(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _behaviour(spark: SparkSession, sf_dir: str) -> DataFrame:
-    clients, invoices = features._tables(spark, sf_dir)
+    clients, invoices = features.billing_tables(spark, sf_dir)
     return features.behaviour(clients, invoices)
 
 
@@ -99,19 +99,19 @@ def _centre(df: DataFrame, cols: list[str]) -> DataFrame:
 
 def encode_scoring_clients(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The unlabelled clients' mean profile one-hot encoded with the training vocabulary."""
-    clients, invoices = features._tables(spark, sf_dir)
+    clients, invoices = features.billing_tables(spark, sf_dir)
     train = features.client_profile(clients, invoices, "mean")
     vocab = fit_vocabulary(train, ENCODED_CODE_COLUMNS)
-    s_clients, s_invoices = features._tables(spark, sf_dir, labelled=False)
+    s_clients, s_invoices = features.billing_tables(spark, sf_dir, labelled=False)
     return one_hot(features.client_profile(s_clients, s_invoices, "mean"), vocab)
 
 
 def align_scoring_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Separately encoded training and scoring tables brought to the scoring schema:
     train-only indicators are added to the scoring side as false."""
-    clients, invoices = features._tables(spark, sf_dir)
+    clients, invoices = features.billing_tables(spark, sf_dir)
     train = features.encoded(features.client_profile(clients, invoices, "mean"))
-    s_clients, s_invoices = features._tables(spark, sf_dir, labelled=False)
+    s_clients, s_invoices = features.billing_tables(spark, sf_dir, labelled=False)
     scoring = features.encoded(features.client_profile(s_clients, s_invoices, "mean"))
     scoring = add_missing_indicators(train, scoring)
     # Training rows take the scoring schema: scoring-only indicators arrive as NULL.
@@ -121,7 +121,7 @@ def align_scoring_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
 def preprocess(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fitted preprocessing of the mean profile: numeric columns mean-imputed, text columns
     filled and one-hot encoded, one feature array per client."""
-    clients, invoices = features._tables(spark, sf_dir)
+    clients, invoices = features.billing_tables(spark, sf_dir)
     profile = features.client_profile(clients, invoices, "mean")
     numeric, text = ml.feature_columns(profile, ["client_id", "target"])
     numeric = ml.present_columns(profile, numeric)

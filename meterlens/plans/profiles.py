@@ -1,6 +1,6 @@
 """Profiles of the billing tables: segment counts, column statistics, binned
-distributions and densities. The plots of an exploration notebook become the
-tables behind them.
+distributions and densities. Each chart of the data exploration is produced as
+the table behind it.
 
 Whole-table statistics (minimum, maximum, class sizes) come back to the driver
 as one small row and are used as literals; nothing row-sized is collected.
@@ -306,7 +306,7 @@ def class_density(spark: SparkSession, sf_dir: str, points: int = 200) -> DataFr
     beyond the data. Identical values are counted once with a weight, then each
     contributes to every grid point in a generated (not joined) grid.
     """
-    clients, invoices = features._tables(spark, sf_dir)
+    clients, invoices = features.billing_tables(spark, sf_dir)
     values = features.behaviour(clients, invoices).select("target", F.col("meter_broken").alias("v")).filter(
         F.col("v").isNotNull()
     )
