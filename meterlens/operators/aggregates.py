@@ -66,13 +66,14 @@ def aggregate_by_spec(
 
     ``spec`` maps a column to ``{"is_active": bool, "aggregation": name or
     Column -> Column}``. Inactive entries, columns in ``drop`` and columns the
-    frame does not have are skipped; ``transactions_count`` comes first.
+    frame does not have are skipped; ``transactions_count`` comes first and the
+    aggregated columns follow the frame's column order, whatever the spec's order.
     """
     dropped = set(drop or [])
-    present = set(df.columns)
     exprs = [transactions_count()] if with_count else []
-    for column, entry in spec.items():
-        if not entry.get("is_active") or column in dropped or column not in present:
+    for column in df.columns:
+        entry = spec.get(column)
+        if entry is None or not entry.get("is_active") or column in dropped:
             continue
         how = entry["aggregation"]
         fn = AGGREGATIONS[how] if isinstance(how, str) else how
