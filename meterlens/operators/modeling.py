@@ -104,12 +104,13 @@ def logistic(params: dict, n_rows: int, weighted: bool = False) -> LogisticRegre
 
     ``regParam = 1 / (C * n)`` on unstandardised features matches an objective
     that sums (rather than averages) the loss; L2 is ``elasticNetParam`` 0 and L1 is 1.
+    The convergence tolerance defaults to 1e-4; every L-BFGS iteration is a Spark job.
     """
     mix = {"l2": 0.0, "l1": 1.0, "elasticnet": float(params.get("l1_ratio", 0.5)), "none": 0.0}[params.get("penalty", "l2")]
     reg = 0.0 if params.get("penalty") == "none" else 1.0 / (float(params.get("C", 1.0)) * max(n_rows, 1))
     lr = LogisticRegression(
         featuresCol="features", labelCol="label", maxIter=int(params.get("max_iter", 200)),
-        regParam=reg, elasticNetParam=mix, standardization=False,
+        regParam=reg, elasticNetParam=mix, standardization=False, tol=float(params.get("tol", 1e-4)),
     )
     if weighted:
         lr.setWeightCol("weight")

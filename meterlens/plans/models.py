@@ -119,8 +119,13 @@ def _logistic_search(data: DataFrame, numeric_codes: bool = False, grid: dict |
     def preprocess(fold_train: DataFrame) -> Pipeline:
         return Pipeline(stages=_prep_stages(fold_train, numeric, text, "onehot"))
 
+    sizes: dict[int, int] = {}
+
     def estimator(params: dict, fold_train: DataFrame):
-        return ml.logistic(params, fold_train.count(), weighted=params.get("class_weight") == "balanced")
+        if id(fold_train) not in sizes:
+            sizes[id(fold_train)] = fold_train.count()
+        n = sizes[id(fold_train)]
+        return ml.logistic(params, n, weighted=params.get("class_weight") == "balanced")
 
     results = ml.cross_validate(folded, preprocess, estimator, ml.grid(grid or LOGISTIC_GRID), prepare)
     best = min(results, key=lambda r: (r["rank"], r["params"]))["candidate"]
