@@ -28,6 +28,17 @@ def unique_rows(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return df.distinct()
 
 
+def unique_dated_rows(df: DataFrame, columns: list[str], key: str = "client_id") -> DataFrame:
+    """Distinct rows with a parsable ``invoice_date`` (as a date), hash-partitioned by
+    (``key``, ``invoice_date``).
+
+    One exchange serves the deduplication (copies share both columns) and every
+    later window or aggregate keyed by client and day.
+    """
+    dated = with_parsed_date(df.select(*columns))
+    return dated.repartition(key, "invoice_date").distinct()
+
+
 def with_parsed_date(df: DataFrame, keep_invalid: bool = False) -> DataFrame:
     """Replace ``invoice_date`` text by a date, dropping rows it cannot parse."""
     out = df.withColumn("invoice_date", parse_iso_date(F.col("invoice_date")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from meterlens.functions.billing import fuel_code, is_close, meter_diff, meter_mismatch, tier_total
 from meterlens.operators.aggregates import safe_mode
-from meterlens.operators.cleaning import unique_rows, with_parsed_date
+from meterlens.operators.cleaning import unique_dated_rows, unique_rows, with_parsed_date
 from meterlens.operators.history import day_gaps, positions, previous_row
 from meterlens.plans import oracle
 from meterlens.schemas import TIERS
@@ -48,7 +48,7 @@ def inconsistent_fraud_share(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _dated(spark: SparkSession, sf_dir: str, columns: list[str]) -> DataFrame:
-    return with_parsed_date(_invoices(spark, sf_dir, columns))
+    return unique_dated_rows(read_table(spark, sf_dir, "invoice_train"), columns)
 
 
 def cadence_check_mode(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from meterlens.functions.billing import (
 )
 from meterlens.functions.dates import date_serial, parse_dmy_date
 from meterlens.operators.aggregates import aggregate_by_spec, safe_mode, spec_from_rows
-from meterlens.operators.cleaning import clean_invoices, unique_rows, with_parsed_date
+from meterlens.operators.cleaning import clean_invoices, unique_dated_rows, unique_rows
 from meterlens.operators.encoding import fit_vocabulary, one_hot
 from meterlens.operators.history import previous_row
 from meterlens.plans import oracle
@@ -137,7 +137,7 @@ def consumption_changes(invoices: DataFrame) -> DataFrame:
     Uncleaned invoices, exact repeats once, unparsable dates left out; order is
     newest first with invoice number ascending within a day, across fuels and meters.
     """
-    dated = with_parsed_date(unique_rows(invoices, ["invoice_id", "client_id", "invoice_date", *TIERS]))
+    dated = unique_dated_rows(invoices, ["invoice_id", "client_id", "invoice_date", *TIERS])
     linked = previous_row(dated, TIERS, newest_first=True)
     return linked.select(
         "invoice_id",
