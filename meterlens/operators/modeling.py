@@ -127,6 +127,10 @@ def forest(params: dict, weighted: bool = False, seed: int = 42) -> RandomForest
         featureSubsetStrategy=str(share),
         bootstrap=bool(params.get("bootstrap", True)),
         maxBins=int(params.get("max_bins", 64)),
+        # Deep forests grow level by level; a larger statistics budget per pass and cached
+        # node ids mean fewer passes over the data.
+        maxMemoryInMB=1024,
+        cacheNodeIds=True,
     )
     if weighted:
         rf.setWeightCol("weight")
@@ -144,6 +148,7 @@ def boosted(params: dict, weighted: bool = False, seed: int = 42) -> GBTClassifi
         minInfoGain=float(params.get("min_gain", 0.0)),
         minInstancesPerNode=int(params.get("leaf", 1)),
         maxBins=int(params.get("max_bins", 64)),
+        maxMemoryInMB=1024,
     )
     if weighted:
         gbt.setWeightCol("weight")
