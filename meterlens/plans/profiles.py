@@ -168,20 +168,39 @@ def column_cardinality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def correlation_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Pearson correlation of every ordered pair of numeric measures over pairwise-complete rows."""
+    """Pearson correlation of every ordered pair of numeric measures over pairwise-complete rows.
+
+    Each row is fanned out to its unordered pairs in the scan stage and one
+    ``corr`` aggregate runs per pair, combined map-side; the small result is
+    mirrored into ordered pairs.
+    """
     inv = read_table(spark, sf_dir, "invoice_train")
     cols = NUMERIC_MEASURES
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    wide = inv.agg(
-        *[F.corr(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"{a}__{b}") for a, b in pairs]
+    long = inv.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
+                        F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"),
+                    )
+                    for a, b in pairs
+                ]
+            )
+        ).alias("p")
+    ).select("p.*")
+    per_pair = long.groupBy("col_a", "col_b").agg(
+        F.nanvl(F.corr("x", "y"), F.lit(None).cast("double")).alias("corr")
+    )
+    same = F.struct(F.col("col_a").alias("col_a"), F.col("col_b").alias("col_b"), F.col("corr").alias("corr"))
+    swapped = F.struct(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), F.col("corr").alias("corr"))
+    mirrored = per_pair.select(
+        F.explode(
+            F.when(F.col("col_a") == F.col("col_b"), F.array(same)).otherwise(F.array(same, swapped))
+        ).alias("p")
     )
-    cells = []
-    for a, b in pairs:
-        v = F.nanvl(F.col(f"{a}__{b}"), F.lit(None).cast("double"))
-        cells.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), v.alias("corr")))
-        if a != b:
-            cells.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), v.alias("corr")))
-    return wide.select(F.explode(F.array(*cells)).alias("p")).select("p.*")
+    return mirrored.select("p.*")
 
 
 def distinct_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
