@@ -10,9 +10,11 @@ the bracket turns their local position into the global rank.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlens.sources.storage import checkpoint
+
 # Relative rank accuracy of the bracketing sketch.
 SKETCH_ACCURACY = 10000
 # Groups up to this many values are small enough for an exact in-memory percentile.
@@ -20,14 +22,20 @@ SMALL_GROUP = 100_000
 
 
 def exact_quantiles(
-    df: DataFrame, group_cols: list[str], value_col: str, probs: list[float], accuracy: int = SKETCH_ACCURACY
+    df: DataFrame,
+    group_cols: list[str],
+    value_col: str,
+    probs: list[float],
+    accuracy: int = SKETCH_ACCURACY,
+    small_group: int = SMALL_GROUP,
 ) -> DataFrame:
     """Per group, ``q0..q{k-1}``: the ``probs`` quantiles of the non-NULL values with
     linear interpolation at position ``p * (n - 1)`` of the sorted values.
 
-    Groups of at most ``SMALL_GROUP`` values use Spark's exact percentile, whose
+    Groups of at most ``small_group`` values use Spark's exact percentile, whose
     buffer is then bounded; larger groups are bracketed with a margin of
-    ``3 / accuracy`` of their size, at least 30 ranks. Groups without values get no row.
+    ``3 / accuracy`` of their size (at least 30 ranks with the defaults). Groups
+    without values get no row.
     """
     eps = 3.0 / accuracy
     values = df.select(*group_cols, F.col(value_col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
@@ -44,45 +52,52 @@ def exact_quantiles(
         *[F.floor(F.lit(p) * (F.col("_n") - 1)).alias(f"_r{i}") for i, p in enumerate(probs)],
         *[(F.lit(p) * (F.col("_n") - 1) - F.floor(F.lit(p) * (F.col("_n") - 1))).alias(f"_f{i}") for i, p in enumerate(probs)],
     )
+    # One row per group, read by three branches below: materialise it once.
+    stats = checkpoint(stats)
+    sizes = stats.agg(F.min("_n").alias("lo"), F.max("_n").alias("hi")).first()
     joined = values.join(stats, group_cols, "inner")
     small = (
-        joined.filter(F.col("_n") <= SMALL_GROUP)
+        joined.filter(F.col("_n") <= small_group)
         .groupBy(*group_cols)
         .agg(F.percentile("_v", probs).alias("_q"))
         .select(*group_cols, *[F.col("_q")[i].alias(f"q{i}") for i in range(k)])
     )
-    joined = joined.filter(F.col("_n") > SMALL_GROUP)
-    below = joined.groupBy(*group_cols).agg(
-        *[F.count_if(F.col("_v") < F.col(f"_lo{i}")).alias(f"_below{i}") for i in range(k)]
-    )
-    inside = joined.select(
-        *group_cols, "_v",
-        F.explode(
-            F.filter(
-                F.array(*[F.lit(i) for i in range(k)]),
-                lambda i: F.element_at(F.array(*[F.col(f"_lo{j}") for j in range(k)]), i + 1) <= F.col("_v"),
-            )
-        ).alias("_i"),
-        F.array(*[F.col(f"_hi{j}") for j in range(k)]).alias("_his"),
-    ).filter(F.col("_v") <= F.element_at("_his", F.col("_i") + 1))
-    order = Window.partitionBy(*group_cols, "_i").orderBy("_v")
-    ranked = inside.withColumn("_pos", F.row_number().over(order) - 1).drop("_his")
-    located = ranked.join(below, group_cols, "inner").join(stats.select(*group_cols, *[f"_r{i}" for i in range(k)]), group_cols)
-    rank = F.col("_pos") + F.element_at(F.array(*[F.col(f"_below{i}") for i in range(k)]), F.col("_i") + 1)
-    target = F.element_at(F.array(*[F.col(f"_r{i}") for i in range(k)]), F.col("_i") + 1)
-    picked = located.withColumn("_rank", rank).withColumn("_t", target).filter(
-        (F.col("_rank") == F.col("_t")) | (F.col("_rank") == F.col("_t") + 1)
-    )
-    pairs = picked.groupBy(*group_cols, "_i").agg(
-        F.min_by("_v", "_rank").alias("_v0"), F.max_by("_v", "_rank").alias("_v1")
-    )
-    fracs = stats.select(*group_cols, *[f"_f{i}" for i in range(k)])
-    result = pairs.join(fracs, group_cols).withColumn(
-        "_q",
-        F.col("_v0") + F.element_at(F.array(*[F.col(f"_f{i}") for i in range(k)]), F.col("_i") + 1)
-        * (F.col("_v1") - F.col("_v0")),
-    )
-    large = result.groupBy(*group_cols).pivot("_i", list(range(k))).agg(F.first("_q")).select(
-        *group_cols, *[F.col(str(i)).alias(f"q{i}") for i in range(k)]
-    )
-    return small.unionByName(large)
+    if sizes["hi"] is None or sizes["hi"] <= small_group:
+        return small
+    joined = joined.filter(F.col("_n") > small_group)
+    # One aggregation per large group: for each wanted rank, the count below the bracket,
+    # the counts equal to its two edges, and the sorted values strictly inside it. Values
+    # strictly inside lie within the sketch's rank error, so that list stays bounded even
+    # when one value repeats across a large share of the group.
+    aggs = [F.first("_n").alias("_n")]
+    for i in range(k):
+        lo, hi, v = F.col(f"_lo{i}"), F.col(f"_hi{i}"), F.col("_v")
+        aggs += [
+            F.first(lo).alias(f"_lo{i}"),
+            F.first(hi).alias(f"_hi{i}"),
+            F.first(f"_r{i}").alias(f"_r{i}"),
+            F.first(f"_f{i}").alias(f"_f{i}"),
+            F.count_if(v < lo).alias(f"_below{i}"),
+            F.count_if(v == lo).alias(f"_eqlo{i}"),
+            F.count_if(v == hi).alias(f"_eqhi{i}"),
+            F.sort_array(F.collect_list(F.when((v > lo) & (v < hi), v))).alias(f"_in{i}"),
+        ]
+    brackets = joined.groupBy(*group_cols).agg(*aggs)
+
+    def value_at(i: int, rank):
+        pos = rank - F.col(f"_below{i}")
+        inside = F.col(f"_in{i}")
+        return (
+            F.when(pos < F.col(f"_eqlo{i}"), F.col(f"_lo{i}"))
+            .when(pos - F.col(f"_eqlo{i}") < F.size(inside), F.element_at(inside, (pos - F.col(f"_eqlo{i}") + 1).cast("int")))
+            .otherwise(F.col(f"_hi{i}"))
+        )
+
+    quantiles = []
+    for i in range(k):
+        r = F.col(f"_r{i}")
+        v0 = value_at(i, r)
+        v1 = F.when(F.col(f"_f{i}") > 0, value_at(i, r + 1)).otherwise(v0)
+        quantiles.append((v0 + F.col(f"_f{i}") * (v1 - v0)).alias(f"q{i}"))
+    large = brackets.select(*group_cols, *quantiles)
+    return large if sizes["lo"] > small_group else small.unionByName(large)
