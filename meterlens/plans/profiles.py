@@ -18,7 +18,6 @@ from meterlens.functions.dates import parse_dmy_date
 from meterlens.operators.cleaning import unique_rows
 from meterlens.operators.quantiles import exact_quantiles
 from meterlens.plans import features
-from meterlens.plans import oracle
 from meterlens.schemas import TIERS
 from meterlens.sources.tables import read_table
 

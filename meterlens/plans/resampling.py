@@ -5,7 +5,6 @@ the same data and seed however the data is partitioned."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meterlens.operators import sampling
 from meterlens.operators.cleaning import unique_rows

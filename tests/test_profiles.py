@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from meterlens.plans import profiles as p
 from tests.compare import assert_same
