@@ -265,17 +265,42 @@ def histogram(spark: SparkSession, sf_dir: str, bins: int = 50) -> DataFrame:
     )
 
 
+def _register_bounds(spark: SparkSession, sf_dir: str, rows: DataFrame, cols: list[str]) -> tuple[list, list]:
+    """Minimum and maximum of ``cols`` over invoices of register clients, from one
+    row per client: a heavy client is reduced before the join to the register."""
+    per_client = rows.groupBy("client_id").agg(
+        *[F.min(c).alias(f"lo_{c}") for c in cols], *[F.max(c).alias(f"hi_{c}") for c in cols]
+    )
+    clients = read_table(spark, sf_dir, "client_train").select("client_id")
+    bounds = per_client.join(clients, "client_id", "left_semi").agg(
+        *[F.min(f"lo_{c}") for c in cols], *[F.max(f"hi_{c}") for c in cols]
+    ).first()
+    return list(bounds[: len(cols)]), list(bounds[len(cols):])
+
+
+def _binned_labelled_counts(spark: SparkSession, sf_dir: str, cols: list[str], bins: int) -> DataFrame:
+    """Distinct invoices of register clients, binned per column and counted per
+    (client, bins) before the join that attaches each client's label."""
+    rows = unique_rows(read_table(spark, sf_dir, "invoice_train"), ["invoice_id", "client_id", *cols])
+    lows, highs = _register_bounds(spark, sf_dir, rows, cols)
+    binned = rows.select(
+        "client_id", *[equal_width_bin(F.col(c), lo, hi, bins).alias(c) for c, lo, hi in zip(cols, lows, highs)]
+    )
+    per_client = binned.groupBy("client_id", *cols).agg(F.count(F.lit(1)).alias("_n"))
+    clients = read_table(spark, sf_dir, "client_train").select("client_id", "target")
+    return per_client.join(clients, "client_id", "inner")
+
+
 def density_grid(spark: SparkSession, sf_dir: str, size: int = 500) -> DataFrame:
     """Row counts on a size-by-size grid of tier-3 consumption against the fraud label."""
-    counts = _labelled_invoice_counts_of(spark, sf_dir, "consommation_level_3")
-    xy = counts.select(F.col("consommation_level_3").alias("x"), F.col("target").cast("double").alias("y"), "_n").filter(
-        F.col("x").isNotNull() & F.col("y").isNotNull()
+    counts = _binned_labelled_counts(spark, sf_dir, ["consommation_level_3"], size).filter(
+        F.col("consommation_level_3").isNotNull() & F.col("target").isNotNull()
     )
-    x0, x1, y0, y1 = xy.agg(F.min("x"), F.max("x"), F.min("y"), F.max("y")).first()
+    y0, y1 = counts.agg(F.min("target"), F.max("target")).first()
     return (
-        xy.select(
-            equal_width_bin(F.col("x"), x0, x1, size).alias("x_bin"),
-            equal_width_bin(F.col("y"), y0, y1, size).alias("y_bin"),
+        counts.select(
+            F.col("consommation_level_3").alias("x_bin"),
+            equal_width_bin(F.col("target").cast("double"), y0, y1, size).alias("y_bin"),
             "_n",
         )
         .groupBy("x_bin", "y_bin")
@@ -283,26 +308,13 @@ def density_grid(spark: SparkSession, sf_dir: str, size: int = 500) -> DataFrame
     )
 
 
-def _labelled_invoice_counts_of(spark: SparkSession, sf_dir: str, *cols: str) -> DataFrame:
-    inv = read_table(spark, sf_dir, "invoice_train")
-    rows = unique_rows(inv, ["invoice_id", "client_id", *cols])
-    per_client = rows.groupBy("client_id", *cols).agg(F.count(F.lit(1)).alias("_n"))
-    clients = read_table(spark, sf_dir, "client_train").select("client_id", "target")
-    return per_client.join(clients, "client_id", "inner")
-
-
 PAIR_COLUMNS = [*TIERS, "months_number"]
 
 
 def pairwise_density(spark: SparkSession, sf_dir: str, bins: int = 20) -> DataFrame:
     """Binned joint counts of every pair of invoice measures, per fraud label."""
     cols = PAIR_COLUMNS
-    counts = _labelled_invoice_counts_of(spark, sf_dir, *cols)
-    bounds = counts.agg(*[F.min(c) for c in cols], *[F.max(c) for c in cols]).first()
-    lows, highs = bounds[: len(cols)], bounds[len(cols):]
-    binned = counts.select(
-        "target", "_n", *[equal_width_bin(F.col(c), lo, hi, bins).alias(c) for c, lo, hi in zip(cols, lows, highs)]
-    )
+    binned = _binned_labelled_counts(spark, sf_dir, cols, bins)
     pairs = [
         F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(a).alias("bin_a"), F.col(b).alias("bin_b"))
         for i, a in enumerate(cols)
