@@ -15,6 +15,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlens.operators import metrics
 from meterlens.operators import modeling as ml
 from meterlens.operators import sampling
 from meterlens.operators.isolation import fit_isolation_forest, flag_top_share, score_isolation_forest
@@ -78,7 +79,7 @@ def _report(spark: SparkSession, name: str, scored: dict[str, DataFrame]) -> Dat
     """Metric summary per split of thresholded predictions, written as a report table."""
     rows = None
     for split, pred in scored.items():
-        counts = evaluation.m.confusion_counts(pred, "target", "prediction")
+        counts = metrics.confusion_counts(pred, "target", "prediction")
         part = evaluation.metric_summary_of(counts).select(F.lit(name).alias("model"), F.lit(split).alias("split"), "*")
         rows = part if rows is None else rows.unionByName(part)
     return write_parquet(rows, output_path(spark, "reports", f"{name}_metrics"))
