@@ -235,11 +235,20 @@ def _boosted_fit(train: DataFrame, params: dict, numeric_codes: bool = False, we
     return Pipeline(stages=stages + [gbt]).fit(train)
 
 
+def per_row_gain(total_gain: float, rows: int) -> float:
+    """A minimum split gain stated as a loss reduction summed over the training rows,
+    expressed on Spark's scale, where ``minInfoGain`` is an impurity decrease per row."""
+    return total_gain / max(rows, 1)
+
+
 def fraud_boosted_trees(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Boosted trees on the max-change profile, fraud rows weighted 10, best published parameters."""
     data = _split(_profile(spark, sf_dir, "max_change"))
-    train = ml.class_weight_column(data.filter(F.col("split") == "train"), positive_weight=10.0)
-    model = _boosted_fit(train, BOOSTED_BEST, weighted=True)
+    train = ml.sized_for_training(
+        ml.class_weight_column(data.filter(F.col("split") == "train"), positive_weight=10.0).cache()
+    )
+    params = {**BOOSTED_BEST, "min_gain": per_row_gain(BOOSTED_BEST["min_gain"], train.count()), "leaf": 20}
+    model = _boosted_fit(train, params, weighted=True)
     _save(model, spark, "fraud_boosted_trees")
     return _predictions(model, data.filter(F.col("split") == "test"))
 
@@ -297,7 +306,8 @@ def fraud_boosted_early_stopping(spark: SparkSession, sf_dir: str, patience: int
     """Boosted trees that stop once validation log loss fails to improve for ``patience`` rounds."""
     data = _split(_profile(spark, sf_dir, "max_change"), three_way=True)
     train = ml.class_weight_column(data.filter(F.col("split") == "train"), positive_weight=10.0)
-    valid = ml.class_weight_column(data.filter(F.col("split") == "validation"), positive_weight=10.0)
+    # Class weights shape training only; validation log loss is measured unweighted.
+    valid = data.filter(F.col("split") == "validation").withColumn("weight", F.lit(1.0))
     numeric, text = _columns(train, False)
     prep = Pipeline(stages=_prep_stages(train, numeric, text, "index")).fit(train)
     bins = _max_bins(train, text)
