@@ -24,7 +24,9 @@ def _distance(cols: list[str], left: str, right: str) -> Column:
     return F.sqrt(sum(((F.col(f"{left}.{c}") - F.col(f"{right}.{c}")) ** 2 for c in cols), F.lit(0.0)))
 
 
-def nearest_vectors(vectors: DataFrame, cols: list[str], k: int, max_rounds: int = 64) -> DataFrame:
+def nearest_vectors(
+    vectors: DataFrame, cols: list[str], k: int, max_rounds: int = 64, cell_cap: int = 1024
+) -> DataFrame:
     """For weighted distinct vectors ``(vid, cols..., w)``, the nearest other vectors
     whose weights cover each vector's need of ``k - (w - 1)`` neighbours.
 
@@ -43,6 +45,15 @@ def nearest_vectors(vectors: DataFrame, cols: list[str], k: int, max_rounds: int
     lows = {c: stats[f"lo_{c}"] for c in cols}
     span = max((stats[f"hi_{c}"] - stats[f"lo_{c}"]) for c in cols) or 1.0
     size = span / max(1, int(n_vec ** (1.0 / d)))
+    # Shrink the starting cells until none holds more than ``cell_cap`` vectors, so the
+    # candidate join never pairs up a dense block; sparse points reach their neighbours
+    # as the cells grow round by round.
+    for _ in range(max_rounds):
+        cell = F.array(*[F.floor((F.col(c) - F.lit(lows[c])) / F.lit(size)).cast("long") for c in cols])
+        densest = vectors.groupBy(cell.alias("_cell")).count().agg(F.max("count")).first()[0]
+        if densest <= cell_cap or size <= span * 1e-12:
+            break
+        size /= 2
     offsets = [list(o) for o in itertools.product([-1, 0, 1], repeat=d)]
     need = F.greatest(F.lit(k) - (F.col("w") - 1), F.lit(0))
     pending = vectors.withColumn("need", need).filter(F.col("need") > 0)

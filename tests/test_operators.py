@@ -111,3 +111,23 @@ def test_csv_scans_bind_types_by_name(spark, tmp_path):
     assert typed.filter("client_id = 'c2'").first().region is None
     inferred = read_csv_inferred(spark, path)
     assert dict(inferred.dtypes)["disrict"] == "int"
+
+
+def test_nearest_vectors_exact_on_dense_cluster(spark):
+    from meterlens.operators.smote import nearest_vectors
+
+    rng = np.random.default_rng(9)
+    dense = rng.normal(0, 0.001, size=(60, 2))
+    sparse = rng.uniform(-50, 50, size=(15, 2))
+    pts = np.vstack([dense, sparse])
+    rows = [(int(i), float(x), float(y), 1) for i, (x, y) in enumerate(pts)]
+    vectors = spark.createDataFrame(rows, "vid long, x double, y double, w long")
+    found = nearest_vectors(vectors, ["x", "y"], 3, cell_cap=8).collect()
+    got = {}
+    for r in found:
+        got.setdefault(r.vid, []).append(r.nid)
+    assert set(got) == set(range(len(pts)))
+    for i, p in enumerate(pts):
+        d = np.linalg.norm(pts - p, axis=1)
+        d[i] = np.inf
+        assert sorted(got[i]) == sorted(np.argsort(d)[:3].tolist()), i
