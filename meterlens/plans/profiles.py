@@ -189,8 +189,18 @@ def correlation_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
             )
         ).alias("p")
     ).select("p.*")
-    per_pair = long.groupBy("col_a", "col_b").agg(
-        F.nanvl(F.corr("x", "y"), F.lit(None).cast("double")).alias("corr")
+    # Pairwise-complete rows only; a constant column (zero deviation) or fewer than two rows
+    # give NULL without ever dividing by zero.
+    complete = long.filter(F.col("x").isNotNull() & F.col("y").isNotNull())
+    stats = complete.groupBy("col_a", "col_b").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.covar_pop("x", "y").alias("cov"),
+        F.stddev_pop("x").alias("sx"),
+        F.stddev_pop("y").alias("sy"),
+    )
+    defined = (F.col("n") >= 2) & (F.col("sx") > 0) & (F.col("sy") > 0)
+    per_pair = stats.select(
+        "col_a", "col_b", F.when(defined, F.col("cov") / (F.col("sx") * F.col("sy"))).alias("corr")
     )
     same = F.struct(F.col("col_a").alias("col_a"), F.col("col_b").alias("col_b"), F.col("corr").alias("corr"))
     swapped = F.struct(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), F.col("corr").alias("corr"))
