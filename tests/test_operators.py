@@ -131,3 +131,19 @@ def test_nearest_vectors_exact_on_dense_cluster(spark):
         d = np.linalg.norm(pts - p, axis=1)
         d[i] = np.inf
         assert sorted(got[i]) == sorted(np.argsort(d)[:3].tolist()), i
+
+
+def test_typed_load_splits_every_row_once(spark):
+    from meterlens.functions.dates import parse_dmy_date, parse_iso_date
+    from meterlens.plans.loads import typed_load
+
+    # Invented dates: valid, repeated, impossible, wrong shape, empty, NULL and padded.
+    dates = ["2010-01-31", "2010-01-31", "2010-02-30", "2010-1-5", "", None, " 2010-01-31", "20100-01-01"]
+    df = spark.createDataFrame([(i, d) for i, d in enumerate(dates)], "id long, invoice_date string")
+    good, bad = typed_load(df, "invoice_date", parse_iso_date)
+    assert sorted(r.id for r in good.collect()) == [0, 1]
+    assert sorted(r.id for r in bad.collect()) == [2, 3, 4, 5, 6, 7]
+    assert dict(good.dtypes)["invoice_date"] == "date"
+    clients = spark.createDataFrame([(1, "29/02/2004"), (2, "29/02/2005"), (3, "1/2/2005")], "id long, creation_date string")
+    ok, rest = typed_load(clients, "creation_date", parse_dmy_date)
+    assert [r.id for r in ok.collect()] == [1] and sorted(r.id for r in rest.collect()) == [2, 3]
