@@ -24,3 +24,19 @@ CASES = [
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, sf_dir, duck, query, sql):
     assert_same(query(spark, sf_dir), duck, sql)
+
+
+def test_encoded_export_has_one_indicator_per_code(spark, sf_dir):
+    from pyspark.sql import functions as F
+
+    plain = f.client_features_mean(spark, sf_dir)
+    enc = f.client_features_mean_encoded(spark, sf_dir)
+    codes = ["disrict", "client_catg", "region", "tarif_type", "counter_code"]
+    assert not set(codes) & set(enc.columns)
+    joined = enc.join(plain.select("client_id", *[F.col(c).alias(f"raw_{c}") for c in codes]), "client_id")
+    for c in codes:
+        ind = [x for x in enc.columns if x.startswith(c + "_")]
+        assert ind == sorted(ind) and ind
+        hits = sum(F.col(x).cast("int") for x in ind)
+        bad = joined.filter(F.when(F.col(f"raw_{c}").isNull(), hits != 0).otherwise(hits != 1)).count()
+        assert bad == 0, c
