@@ -6,6 +6,8 @@ stage's result to the shared folder, so a lost executor never costs more than on
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,8 +42,8 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents with their token ids, and the text that these ids decode to."""
     path = tokenizer_file("byte_bpe_50k.json")
-    encoded = bpe.encode(docs.select("doc_id", "lang", "source", "text"), path)
-    return encoded.select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids", bpe.decode(F.col("ids"), path).alias("text"))
+    encoded = bpe.encode(docs.select("doc_id", "lang", "source", "text"), path, also={"decoded": partial(bpe.join_pieces, tokenizer=path)})
+    return encoded.select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids", F.col("decoded").alias("text"))
 
 
 STAGES = [

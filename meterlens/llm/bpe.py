@@ -12,13 +12,15 @@ empty text. Words are told apart by a 64-bit hash within one block of rows.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -137,8 +139,15 @@ def splitter(path: str) -> Splitter:
     return Splitter(load(path))
 
 
-def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids") -> DataFrame:
-    """``docs`` with the column ``ids``: the token ids of each text, by the tokenizer file given."""
+def encode(
+    docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids", also: dict[str, Callable[[pa.Array], pa.Array]] | None = None
+) -> DataFrame:
+    """``docs`` with the column ``ids``: the token ids of each text, by the tokenizer file given.
+
+    ``also`` names further string columns and the functions that make them from the lists of ids,
+    while few of these are in memory.
+    """
+    also = also or {}
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def collect(wanted: list, batch: pa.RecordBatch) -> None:
@@ -170,11 +179,17 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids"
 
     def use(tables: list[pa.Table]):
         known = WordIds(tables)
-        return lambda texts: [known.encode(texts, tokenizer)]
+
+        def work(texts: pa.Array) -> list[pa.Array]:
+            found = known.encode(texts, tokenizer)
+            return [found, *(make(found) for make in also.values())]
+
+        return work
 
     asked = ask(docs.select(F.col(text).alias("text")), "text", collect, deal)
     answers = asked.repartitionById(shards, F.col("shard")).mapInArrow(answer, PARTS_DDL)
-    return fill(docs, text, answers, use, T.StructType([T.StructField(ids, T.ArrayType(T.IntegerType()))]))
+    added = [T.StructField(ids, T.ArrayType(T.IntegerType())), *(T.StructField(name, T.StringType()) for name in also)]
+    return fill(docs, text, answers, use, T.StructType(added))
 
 
 class WordIds:
@@ -225,43 +240,38 @@ def piece_bytes(path: str) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(parts), np.uint8), np.append(0, np.cumsum([len(p) for p in parts]))
 
 
-def decode(ids: Column, tokenizer: str) -> Column:
+def join_pieces(lists: pa.Array, tokenizer: str) -> pa.Array:
     """The text of each list of token ids; bytes that are no UTF-8 become replacement characters."""
+    pieces, begin = piece_bytes(tokenizer)
+    out = []
+    for one in lists:
+        own = one.values.to_numpy() if one.is_valid else np.zeros(0, np.int32)
+        out.append(pieces[ragged(begin[own], begin[own + 1] - begin[own])].tobytes().decode(errors="replace"))
+    return pa.array(out, pa.string())
+
 
-    def join(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces, begin = piece_bytes(tokenizer)
-        for lists in batches:
-            out = []
-            for k in range(0, len(lists), 256):
-                part = lists.slice(k, 256)
-                values = part.flatten().to_numpy()
-                lengths = (begin[1:] - begin[:-1])[values]
-                content = pieces[ragged(begin[values], lengths)].tobytes()
-                counts = np.append(0, np.cumsum(np.nan_to_num(part.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)))
-                at = np.append(0, np.cumsum(lengths))[counts]
-                out += [content[a:b].decode(errors="replace") for a, b in zip(at, at[1:])]
-            yield pa.array(out, pa.string())
+def decode(ids: Column, tokenizer: str) -> Column:
+    """The text of each list of token ids in a column."""
+
+    def join(lists: pa.Array) -> pa.Array:
+        return join_pieces(lists, tokenizer)
 
     return F.arrow_udf(join, "string")(ids)
 
 
-def ids_digest(ids: Column) -> Column:
-    """SHA-256 of each list of ids, written as decimal numbers with commas, in lower-case hex."""
+@lru_cache(maxsize=1)
+def decimals(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers below ``size`` as text with a comma after each, and where each begins."""
+    names = [b"%d," % i for i in range(size)]
+    return np.frombuffer(b"".join(names), np.uint8), np.append(0, np.cumsum([len(n) for n in names]))
 
-    def digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        import hashlib
-
-        for lists in batches:
-            values = lists.flatten().to_numpy()
-            size = int(values.max()) + 1 if len(values) else 0
-            names = [b"%d," % i for i in range(size)]
-            begin = np.append(0, np.cumsum([len(n) for n in names]))
-            digits, lengths = np.frombuffer(b"".join(names), np.uint8), begin[1:] - begin[:-1]
-            out = []
-            for one in lists:
-                own = one.values.to_numpy() if one.is_valid else np.zeros(0, np.int32)
-                written = digits[ragged(begin[own], lengths[own])][:-1]
-                out.append(hashlib.sha256(written).hexdigest())
-            yield pa.array(out, pa.string())
-
-    return F.arrow_udf(digest, "string")(ids)
+
+def digests(lists: pa.Array) -> pa.Array:
+    """SHA-256 of each list of ids, written as decimal numbers with commas, in lower-case hex."""
+    highest = pc.max(lists.flatten()).as_py() or 0
+    digits, begin = decimals(1 << highest.bit_length())
+    out = []
+    for one in lists:
+        own = one.values.to_numpy() if one.is_valid else np.zeros(0, np.int32)
+        out.append(hashlib.sha256(digits[ragged(begin[own], begin[own + 1] - begin[own])][:-1]).hexdigest())
+    return pa.array(out, pa.string())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,12 +53,10 @@ def tokenizer_file(name: str) -> str:
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode each document with byte-level BPE, decode it again, and give digests of both."""
     path = tokenizer_file("byte_bpe_50k.json")
-    encoded = bpe.encode(table(spark, sf_dir, "documents").select("doc_id", "text"), path)
+    also = {"ids_sha256": bpe.digests, "decoded": partial(bpe.join_pieces, tokenizer=path)}
+    encoded = bpe.encode(table(spark, sf_dir, "documents").select("doc_id", "text"), path, also=also)
     return encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        bpe.ids_digest(F.col("ids")).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids"), path), 256).alias("decoded_sha256"),
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")
     )
 
 
