@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from meterlens.llm.blocks import PARTS, ask, fill, pack, unpack
 from meterlens.llm.files import saved
-from meterlens.llm.text import LOWER, byte_set, slices, span_hashes, text_bytes, word_spans
+from meterlens.llm.text import LOWER, byte_set, sampled, slices, span_hashes, text_bytes, word_spans
 
 NOT_SPACE = ~byte_set((0x09, 0x0D), (0x20, 0x20))
 #: The end of a document, among the hashes of words.
@@ -209,12 +209,13 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
 
 
 def train(texts: DataFrame, key: str, text: str, words: Vocabulary) -> HiddenMarkovModel:
-    """Baum-Welch over ``texts``, after a start on up to ``SAMPLE_TEXTS`` of them,
+    """Baum-Welch over ``texts``, after a start on about ``SAMPLE_TEXTS`` of them,
     chosen by a hash of ``key``.
     """
     model = HiddenMarkovModel(words.symbol_counts)
     shape = model.emit.shape
-    sample = texts.where(F.length(text) < 20_000).orderBy(F.xxhash64(key), text).limit(SAMPLE_TEXTS).select(text)
+    sample = sampled(texts.where(F.length(text) < 20_000).select(F.col(key).alias("key"), F.col(text).alias("text")), "key", SAMPLE_TEXTS)
+    sample = sample.orderBy("key", "text").select("text")
     parts = [sequences(pa.array([r[0] for r in sample.collect()], pa.string()))]
     for _ in range(SAMPLE_ROUNDS if len(parts[0][0]) else 0):
         model.update(*model.expected(words.symbols(parts[0][0]), parts[0][1]))

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlens.llm.text import add_fields, byte_set, in_slices, text_bytes, word_spans
+from meterlens.llm.text import add_fields, byte_set, in_slices, sampled, text_bytes, word_spans
 
 KINDS = ("email", "ip", "card", "phone")
 LABELS = 1 + len(KINDS)
@@ -217,13 +217,13 @@ class SkipChainField:
 
 
 def train(docs: DataFrame, key: str = "doc_id", text: str = "text", texts: int = TRAINING_TEXTS) -> SkipChainField:
-    """A field fitted on up to ``texts`` texts with a digit or ``@``, chosen by a hash of ``key``.
+    """A field fitted on about ``texts`` texts with a digit or ``@``, chosen by a hash of ``key``.
 
     Only the surroundings of these characters reach the driver: 200 characters on either side.
     """
     near = F.regexp_extract_all(F.col(text), F.lit(r"(?s).{0,200}[0-9@].{0,200}"), F.lit(0))
-    chosen = docs.where(F.col(text).rlike("[0-9@]")).select(F.xxhash64(key).alias("order"), near.alias("near"))
-    rows = chosen.select("order", F.slice("near", 1, 20).alias("near")).orderBy("order", "near").limit(texts).collect()
+    told = docs.where(F.col(text).rlike("[0-9@]")).select(F.col(key).alias("key"), F.col(text))
+    rows = sampled(told, "key", texts).select("key", F.slice(near, 1, 20).alias("near")).orderBy("key", "near").collect()
     parts = pa.array([p for r in rows for p in r.near], pa.string())
     return SkipChainField().fit([Tokens(parts)] if len(parts) else [])
 

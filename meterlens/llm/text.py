@@ -171,3 +171,12 @@ def cut(content: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[bytes
     """The spans as byte strings."""
     data = content.tobytes()
     return [data[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
+
+
+def sampled(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """About ``rows`` rows of ``df``, or all if it has fewer, chosen by a hash of ``key``.
+
+    Each row is judged by itself, so nothing is sorted or gathered.
+    """
+    share = min(1.0, rows / max(1, df.count()))
+    return df.where(F.pmod(F.xxhash64(key), F.lit(1 << 40)) < int(share * (1 << 40)))

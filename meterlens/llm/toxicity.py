@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlens.llm.text import LOWER, WORD_BYTES, add_fields, in_slices, prefix_hashes, text_bytes, word_spans
+from meterlens.llm.text import LOWER, WORD_BYTES, add_fields, in_slices, prefix_hashes, sampled, text_bytes, word_spans
 
 #: Bytes of the word beginnings that are features besides the whole words.
 BEGINNINGS = (4, 5, 6)
@@ -106,7 +106,7 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     """A model from the confirmed toxic ``docs`` and a sample of all ``docs``, whatever their label.
 
     The class prior is the toxic share of the labelled rows. Samples are taken by a hash of the
-    id, up to ``POSITIVES`` and ``UNLABELLED`` texts.
+    id, about ``POSITIVES`` and ``UNLABELLED`` texts.
     """
     marks = labels.where(F.col(toxic).isNotNull()).groupBy(F.col(doc_id).alias("id")).agg(F.max(toxic).alias("toxic"))
     marks = marks.join(docs.select(F.col(doc_id).alias("id")), "id", "left_semi")
@@ -114,15 +114,17 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     if not prior:
         return None
 
-    def sample(ids: DataFrame, rows: int) -> list[np.ndarray]:
-        # At most ``rows`` ids, so they may be sent to every task.
-        chosen = F.broadcast(ids.orderBy(F.xxhash64("id"), "id").limit(rows).distinct())
-        texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(chosen, "id")
-        found = texts.select("id", F.arrow_udf(in_slices(distinct_features), "binary")("text").alias("buckets"))
-        return [np.frombuffer(r.buckets, np.int32) for r in found.orderBy("id").collect()]
+    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where("id is not null")
 
-    positive = sample(marks.where("toxic = 1").select("id"), POSITIVES)
-    unlabelled = sample(docs.select(F.col(doc_id).alias("id")).dropna(), UNLABELLED)
+    def features(rows: DataFrame) -> list[np.ndarray]:
+        found = rows.select("id", F.arrow_udf(in_slices(distinct_features), "binary")("text").alias("buckets"))
+        return [np.frombuffer(r.buckets, np.int32) for r in found.orderBy("id", "buckets").collect()]
+
+    # About POSITIVES ids, so they may be sent to every task.
+    chosen = F.broadcast(sampled(marks.where("toxic = 1").select("id"), "id", POSITIVES))
+    positive, unlabelled = features(texts.join(chosen, "id")), features(sampled(texts, "id", UNLABELLED))
+    if not unlabelled or not positive:
+        return None
     return PositiveUnlabelledModel(positive, unlabelled, min(prior, 0.99))
 
 
