@@ -36,7 +36,7 @@ def meter_broken() -> Column:
 
 def status_code(c: Column) -> Column:
     """Meter status as an integer when written with digits only, else NULL."""
-    return F.when(c.rlike(r"^[0-9]+$"), c.try_cast("int"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("int"))
 
 
 def share_per_month(tier: str, total: Column | None = None) -> Column:

@@ -88,8 +88,9 @@ def preprocessing(
                 OneHotEncoder(
                     inputCols=[f"{c}__idx" for c in cats],
                     outputCols=[f"{c}__vec" for c in cats],
+                    # The indexer's own last index, for unseen values, is the one dropped.
                     dropLast=True,
-                    handleInvalid="keep",
+                    handleInvalid="error",
                 )
             )
             inputs += [f"{c}__vec" for c in cats]

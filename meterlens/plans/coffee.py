@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from meterlens.operators import sampling
 from meterlens.operators.modeling import feature_columns
-from meterlens.sources.storage import output_path, write_parquet
+from meterlens.sources.storage import folder_key, output_path, path_exists, write_parquet
 from meterlens.sources.tables import read_table
 
 # Fixed fills for missing altitudes, as the example's preparation step uses them.
@@ -42,8 +42,9 @@ def coffee_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     return prepare_lots(read_table(spark, sf_dir, "coffee_lots"))
 
 
-def _paths(spark: SparkSession) -> tuple[str, str]:
-    return output_path(spark, "models", "coffee_regression", "latest"), output_path(spark, "tables", "coffee_test_lots")
+def _paths(spark: SparkSession, sf_dir: str) -> tuple[str, str]:
+    key = folder_key(sf_dir)
+    return output_path(spark, "models", "coffee_regression", key), output_path(spark, "tables", "coffee_test_lots", key)
 
 
 def regression_experiment(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -60,7 +61,7 @@ def regression_experiment(spark: SparkSession, sf_dir: str) -> DataFrame:
         ]
     )
     model = pipeline.fit(train)
-    model_path, test_path = _paths(spark)
+    model_path, test_path = _paths(spark, sf_dir)
     model.write().overwrite().save(model_path)
     write_parquet(test.drop("split"), test_path)
     rows = []
@@ -73,16 +74,14 @@ def regression_experiment(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def regression_predict(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Score the written test lots with the reloaded regression model."""
-    model_path, test_path = _paths(spark)
-    try:
-        model = PipelineModel.load(model_path)
-        test = spark.read.parquet(test_path)
-    except Exception:
+    """Score the folder's test lots with its reloaded regression model, and report the test error."""
+    model_path, test_path = _paths(spark, sf_dir)
+    if not path_exists(spark, test_path):
         regression_experiment(spark, sf_dir)
-        model = PipelineModel.load(model_path)
-        test = spark.read.parquet(test_path)
-    return model.transform(test).select("lot_id", "prediction", F.col(LABEL))
+    scored = PipelineModel.load(model_path).transform(spark.read.parquet(test_path))
+    error = scored.agg(F.count(F.lit(1)).alias("rows"), F.avg(F.pow(F.col(LABEL) - F.col("prediction"), 2)).alias("mse"))
+    write_parquet(error, output_path(spark, "reports", "coffee_test_error", folder_key(sf_dir)))
+    return scored.select("lot_id", "prediction", F.col(LABEL))
 
 
 COFFEE_FEATURES_SQL = """

@@ -29,29 +29,10 @@ from meterlens.schemas import ENCODED_CODE_COLUMNS, TIERS
 from meterlens.sources.storage import output_path, write_parquet
 from meterlens.sources.tables import read_table
 
-# The client-profile aggregation of the mean export, as (column, is_active, aggregation).
-MEAN_PROFILE_SPEC = [
-    ("invoice_date", False, "mean"),
-    ("tarif_type", True, "safe_mode"),
-    ("counter_number", False, "nunique"),
-    ("counter_statue", True, "safe_mode"),
-    ("counter_code", True, "safe_mode"),
-    ("reading_remarque", True, "max"),
-    ("counter_coefficient", True, "safe_mode"),
-    ("consommation_level_1", True, "mean"),
-    ("consommation_level_2", True, "mean"),
-    ("consommation_level_3", True, "mean"),
-    ("consommation_level_4", True, "mean"),
-    ("old_index", False, "mean"),
-    ("new_index", False, "mean"),
-    ("months_number", False, "safe_mode"),
-    ("counter_type", False, "safe_mode"),
-    ("counter_type_GAZ", True, "max"),
-    ("counter_type_ELEC", True, "max"),
-]
-
 PROFILE_CODES = ["tarif_type", "counter_statue", "counter_code", "reading_remarque", "counter_coefficient"]
 FUEL_FLAGS = ["counter_type_GAZ", "counter_type_ELEC"]
+# Of its codes a client keeps the most frequent value, except the remark, where the highest tells most.
+CODE_AGGREGATIONS = {c: "max" if c == "reading_remarque" else "safe_mode" for c in PROFILE_CODES}
 
 # Invoice columns the client and invoice exports read.
 FEATURE_INVOICE_COLUMNS = [
@@ -98,28 +79,20 @@ def client_profile(
     before cleaning).
     """
     kept = kept_invoices(invoices)
-    spec = spec_from_rows(MEAN_PROFILE_SPEC)
     tier_cols = list(TIERS)
-    if tiers == "sum":
-        for t in TIERS:
-            spec[t]["aggregation"] = "sum"
+    chosen = dict(CODE_AGGREGATIONS)
+    if tiers in ("mean", "sum"):
+        chosen |= dict.fromkeys(TIERS, tiers)
     elif tiers == "norm":
         kept = kept.withColumns({f"{t}_norm": share_per_month(t) for t in TIERS})
-        for t in TIERS:
-            spec.pop(t)
-        spec.update({f"{t}_norm": {"is_active": True, "aggregation": "max"} for t in TIERS})
         tier_cols = [f"{t}_norm" for t in TIERS]
+        chosen |= dict.fromkeys(tier_cols, "max")
     elif tiers == "max_change":
-        for t in TIERS:
-            spec.pop(t)
         tier_cols = [f"{t}_max_change" for t in TIERS]
-    elif tiers != "mean":
+    else:
         raise ValueError(f"unknown tier aggregation: {tiers}")
-
-    # Keep the spec's column order: codes, then tiers, then fuel flags.
-    ordered = {k: spec[k] for k in spec if k not in FUEL_FLAGS}
-    ordered.update({k: spec[k] for k in FUEL_FLAGS})
-    profile = aggregate_by_spec(kept, ordered)
+    chosen |= dict.fromkeys(FUEL_FLAGS, "max")
+    profile = aggregate_by_spec(kept, spec_from_rows([(c, True, how) for c, how in chosen.items()]))
     if tiers == "max_change":
         changes = max_changes(raw_invoices if raw_invoices is not None else invoices)
         profile = profile.join(changes, "client_id", "left")

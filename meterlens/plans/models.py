@@ -21,7 +21,7 @@ from meterlens.operators import sampling
 from meterlens.operators.isolation import fit_isolation_forest, flag_top_share, score_isolation_forest
 from meterlens.operators.smote import smote
 from meterlens.plans import evaluation, features
-from meterlens.sources.storage import checkpoint, output_path, write_csv, write_parquet
+from meterlens.sources.storage import checkpoint, folder_key, load_saved, output_path, write_csv, write_parquet
 
 SEED = 42
 KEY = "client_id"
@@ -29,14 +29,14 @@ KEY = "client_id"
 NON_FEATURES = [KEY, "target", "label", "split", "fold", "weight", "copy"]
 # Client code columns written with digits; unencoded models read them as numbers.
 DIGIT_CODES = ["disrict", "client_catg", "region", "tarif_type", "counter_code"]
-# The logistic-regression grid: penalty, inverse strength and class weighting.
-LOGISTIC_GRID = {"penalty": ["l1", "l2"], "C": [0.01, 0.1, 1, 10, 100], "class_weight": ["none", "balanced"]}
-# The random-forest search space: trees, depth, leaf size, feature share, bootstrap.
+# Logistic regression: both penalties at ten inverse strengths, half a decade apart.
+LOGISTIC_GRID = {"penalty": ["l1", "l2"], "C": [round(10 ** (k / 2 - 3), 5) for k in range(10)]}
+# Forests of a size that a search can fit hundreds of times; shallow trees suit few fraud clients.
 FOREST_SPACE = {
-    "trees": list(range(10, 201, 10)),
-    "depth": list(range(3, 21)),
-    "leaf": [1, 2, 5, 10],
-    "feature_share": ["sqrt", "0.5", "0.6", "0.7", "0.8", "0.9"],
+    "trees": [8, 16, 24, 32],
+    "depth": [3, 4, 5, 6, 7, 8],
+    "leaf": [2, 4, 8, 16],
+    "feature_share": ["sqrt", "0.4", "0.75"],
     "bootstrap": [True, False],
 }
 # Base forest before tuning.
@@ -120,13 +120,12 @@ def _logistic_search(data: DataFrame, numeric_codes: bool = False, grid: dict |
     def preprocess(fold_train: DataFrame) -> Pipeline:
         return Pipeline(stages=_prep_stages(fold_train, numeric, text, "onehot"))
 
-    sizes: dict[int, int] = {}
+    sizes: list[tuple[DataFrame, int]] = []
 
     def estimator(params: dict, fold_train: DataFrame):
-        if id(fold_train) not in sizes:
-            sizes[id(fold_train)] = fold_train.count()
-        n = sizes[id(fold_train)]
-        return ml.logistic(params, n, weighted=params.get("class_weight") == "balanced")
+        if not sizes or sizes[-1][0] is not fold_train:
+            sizes.append((fold_train, fold_train.count()))
+        return ml.logistic(params, sizes[-1][1], weighted=params.get("class_weight") == "balanced")
 
     results = ml.cross_validate(folded, preprocess, estimator, ml.grid(grid or LOGISTIC_GRID), prepare)
     best = min(results, key=lambda r: (r["rank"], r["params"]))["candidate"]
@@ -175,7 +174,7 @@ def fraud_logistic_regression(spark: SparkSession, sf_dir: str) -> DataFrame:
     _, model, full = _logistic_search(data)
     _save(model, spark, "fraud_logistic_regression")
     test = data.filter(F.col("split") == "test")
-    _report(spark, "fraud_logistic_regression", {"train": ml.score(model, full), "test": ml.score(model, test)})
+    _report(spark, "fraud_logistic_regression", {"train": ml.score(model, data.filter(F.col("split") == "train")), "test": ml.score(model, test)})
     return _predictions(model, test)
 
 
@@ -192,9 +191,10 @@ def fraud_random_forest(spark: SparkSession, sf_dir: str, n_iter: int = 50) -> D
     data = _split(_profile(spark, sf_dir, "mean"))
     _, model, full = _forest_search(data, n_iter)
     _save(model, spark, "fraud_random_forest")
+    model.write().overwrite().save(_forest_path(spark, sf_dir))
     test = data.filter(F.col("split") == "test")
     test_pred = ml.score(model, test)
-    _report(spark, "fraud_random_forest", {"train": ml.score(model, full), "test": test_pred})
+    _report(spark, "fraud_random_forest", {"train": ml.score(model, data.filter(F.col("split") == "train")), "test": test_pred})
     scored = test_pred.select("target", F.col("probability").alias("score"))
     write_parquet(
         evaluation.baseline_comparison_of(scored, threshold=0.5),
@@ -211,13 +211,16 @@ def random_search_fraud_f1(spark: SparkSession, sf_dir: str, n_iter: int = 50) -
     return _search_table(spark, results)
 
 
+def _forest_path(spark: SparkSession, sf_dir: str) -> str:
+    return output_path(spark, "models", "fraud_random_forest", folder_key(sf_dir))
+
+
 def forest_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tree count, mean node count and mean depth of the saved random forest."""
-    try:
-        model = PipelineModel.load(output_path(spark, "models", "fraud_random_forest", "latest"))
-    except Exception:
+    model = load_saved(spark, _forest_path(spark, sf_dir))
+    if model is None:
         fraud_random_forest(spark, sf_dir)
-        model = PipelineModel.load(output_path(spark, "models", "fraud_random_forest", "latest"))
+        model = PipelineModel.load(_forest_path(spark, sf_dir))
     trees = model.stages[-1].trees
     nodes = [t.numNodes for t in trees]
     depths = [t.depth for t in trees]
@@ -273,7 +276,7 @@ def smote_rows(points: DataFrame, seed: int = SEED) -> DataFrame:
     """Synthetic minority rows that balance the classes of ``points``."""
     sizes = sampling.class_sizes(points)
     if len(sizes) < 2:
-        return smote(points.limit(0), KEY, features.BEHAVIOUR_MEASURES, 0)
+        return smote(points.limit(0), KEY, features.BEHAVIOUR_MEASURES, 0).withColumn("target", F.lit(None).cast("int"))
     minority = min(sizes, key=lambda c: (sizes[c], str(c)))
     n_new = max(sizes.values()) - sizes[minority]
     minor = points.filter(F.col("target") == minority)

@@ -191,9 +191,10 @@ def correlation_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     ).select("p.*")
     # Pairwise-complete rows only; a constant column (zero deviation) or fewer than two rows
     # give NULL without ever dividing by zero.
-    complete = long.filter(F.col("x").isNotNull() & F.col("y").isNotNull())
-    stats = complete.groupBy("col_a", "col_b").agg(
-        F.count(F.lit(1)).alias("n"),
+    complete = F.col("x").isNotNull() & F.col("y").isNotNull()
+    long = long.withColumns({"x": F.when(complete, F.col("x")), "y": F.when(complete, F.col("y"))})
+    stats = long.groupBy("col_a", "col_b").agg(
+        F.count("x").alias("n"),
         F.covar_pop("x", "y").alias("cov"),
         F.stddev_pop("x").alias("sx"),
         F.stddev_pop("y").alias("sy"),

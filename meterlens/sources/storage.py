@@ -8,9 +8,11 @@ cluster never falls back to machine-local disk.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -39,6 +41,22 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(root, *parts)
 
 
+def folder_key(folder: str) -> str:
+    """A short name for a table folder, so that what was fitted on it is kept apart."""
+    return hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in whatever storage ``path`` names."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop)
+
+
+def load_saved(spark: SparkSession, path: str) -> PipelineModel | None:
+    """The model saved at ``path``, or None if there is none; a damaged model fails."""
+    return PipelineModel.load(path) if path_exists(spark, path) else None
+
+
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet, replacing any earlier table, and read it back.
 

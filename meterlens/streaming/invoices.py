@@ -1,10 +1,9 @@
 """Structured Streaming jobs over the invoice feed.
 
 The feed is a folder of Parquet files arriving in ``received_at`` order. Every
-job reads it with the declared invoice schema, drops re-delivered copies with
-a watermark on ``received_at`` (copies share their arrival time, so the
-deduplication state only covers a short window), and keeps its output exactly
-once across stops and restarts:
+job reads it with the declared invoice schema, drops re-delivered copies by invoice
+number without a time limit, so a late invoice is never lost, and keeps its output
+exactly once across stops and restarts:
 
 * the typed invoice table and the quarantine are file sinks, whose commit log
   makes each micro-batch land once;
@@ -25,10 +24,7 @@ from meterlens.functions.billing import fuel_flag, meter_mismatch, tier_total
 from meterlens.functions.billing import status_code
 from meterlens.functions.dates import parse_iso_date
 from meterlens.schemas import INVOICE, TIERS
-
-# How long after an invoice's arrival a re-delivered copy can still arrive.
-REDELIVERY_WINDOW = "1 day"
-
+from meterlens.sources.storage import path_exists
 
 def read_feed(spark: SparkSession, feed_dir: str, files_per_batch: int = 1) -> DataFrame:
     """The invoice feed as a stream with the declared schema, oldest files first."""
@@ -41,8 +37,12 @@ def read_feed(spark: SparkSession, feed_dir: str, files_per_batch: int = 1) -> D
 
 
 def without_redeliveries(feed: DataFrame) -> DataFrame:
-    """Drop re-delivered copies: same invoice and same arrival time, within the window."""
-    return feed.withWatermark("received_at", REDELIVERY_WINDOW).dropDuplicates(["invoice_id", "received_at"])
+    """Keep the first row of each invoice, however late it or its copies arrive.
+
+    The state holds the number of every invoice seen. For long-running feeds use Spark's RocksDB
+    state store, which keeps it on disk.
+    """
+    return feed.dropDuplicates(["invoice_id"])
 
 
 def _utc_day(c: Column) -> Column:
@@ -84,14 +84,14 @@ def _version_path(table_dir: str, batch_id: int) -> str:
 
 def latest_version(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """The newest complete version of an upserted table, or None before the first batch."""
+    done = _committed(spark, table_dir)
+    return spark.read.parquet(_version_path(table_dir, done[-1])) if done else None
+
+
+def _committed(spark: SparkSession, table_dir: str) -> list[int]:
+    """The complete versions, oldest first; an unreadable marker fails instead of hiding them."""
     marker = os.path.join(table_dir, "_committed")
-    try:
-        ids = [r["value"] for r in spark.read.text(marker).collect()]
-    except Exception:
-        return None
-    if not ids:
-        return None
-    return spark.read.parquet(_version_path(table_dir, max(int(i) for i in ids)))
+    return sorted(int(r["value"]) for r in spark.read.text(marker).collect()) if path_exists(spark, marker) else []
 
 
 def upsert_batches(table_dir: str, keys: list[str], merge: callable):
@@ -105,10 +105,7 @@ def upsert_batches(table_dir: str, keys: list[str], merge: callable):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         marker = os.path.join(table_dir, "_committed")
-        try:
-            done = sorted(int(r["value"]) for r in spark.read.text(marker).collect())
-        except Exception:
-            done = []
+        done = _committed(spark, table_dir)
         earlier = [i for i in done if i < batch_id]
         previous = spark.read.parquet(_version_path(table_dir, earlier[-1])) if earlier else None
         changed = merge(previous, batch)
