@@ -179,7 +179,8 @@ def classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similar
     one, other = (signed.select(F.col("id").alias(c), F.col("signature").alias(f"{c}_signature")) for c in ("a", "b"))
 
     alike = F.arrow_udf(agreement, "double")("a_signature", "b_signature")
-    links = candidates(signed).join(one, "a").join(other, "b").where(alike >= similarity).select("a", "b")
+    least = similarity - 2 * (similarity * (1 - similarity) / COORDINATES) ** 0.5
+    links = candidates(signed).join(one, "a").join(other, "b").where(alike >= least).select("a", "b")
     same_id = table.join(texts, "text_key").select(F.col("id").alias("a"), F.col("first").alias("b"))
     found = connected(links.unionByName(same_id))
     ids = docs.select(F.col(doc_id).alias("id"))
