@@ -223,7 +223,9 @@ def train(docs: DataFrame, key: str = "doc_id", text: str = "text", texts: int =
     """
     near = F.regexp_extract_all(F.col(text), F.lit(r"(?s).{0,200}[0-9@].{0,200}"), F.lit(0))
     told = docs.where(F.col(text).rlike("[0-9@]")).select(F.col(key).alias("key"), F.col(text))
-    rows = sampled(told, "key", texts).select("key", F.slice(near, 1, 20).alias("near")).orderBy("key", "near").collect()
+    rows = sampled(told, "key", texts).select("key", F.slice(near, 1, 20).alias("near")).collect()
+    # Sorted here: a sort in Spark would search the texts a second time to choose its ranges.
+    rows.sort(key=lambda r: (r.key is not None, r.key, r.near))
     parts = pa.array([p for r in rows for p in r.near], pa.string())
     return SkipChainField().fit([Tokens(parts)] if len(parts) else [])
 
