@@ -11,8 +11,9 @@ from __future__ import annotations
 import itertools
 import math
 import random
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -226,44 +227,92 @@ def random_candidates(space: dict[str, list], n_iter: int, seed: int) -> list[di
     return out
 
 
-def cross_validate(
+@contextmanager
+def prepared_folds(
     data: DataFrame,
     preprocess: Callable[[DataFrame], Pipeline],
-    estimator: Callable[[dict, DataFrame], object],
-    candidates: list[dict],
     prepare_train: Callable[[DataFrame], DataFrame] | None = None,
     fold_col: str = "fold",
-    parallelism: int | None = None,
-) -> list[dict]:
-    """Mean and population deviation of fraud-class F1 over the folds, per candidate.
+) -> Iterator[dict[int, tuple[DataFrame, DataFrame]]]:
+    """Training and validation rows of each fold, cached while in use.
 
     Each fold's training rows go through ``prepare_train`` (resampling, weights)
     on their own, so no copy of a validation row reaches training. The
-    preprocessing is fitted once per fold on its training rows, and the
-    transformed fold is cached for every candidate's fit.
+    preprocessing is fitted once per fold on its training rows.
     """
-    folds = sorted(r[0] for r in data.select(fold_col).distinct().collect())
-    trains, valids = {}, {}
-    for k in folds:
-        train = data.filter(F.col(fold_col) != k)
-        train = sized_for_training((prepare_train(train) if prepare_train else train).cache())
-        fitted = preprocess(train).fit(train)
-        trains[k] = sized_for_training(fitted.transform(train).cache())
-        valids[k] = sized_for_training(fitted.transform(data.filter(F.col(fold_col) == k)).cache())
-
-    def run(job):
-        params, k = job
-        model = estimator(params, trains[k]).fit(trains[k])
-        pred = model.transform(valids[k]).withColumn("probability", vector_to_array("probability")[1])
-        pred = pred.withColumn("prediction", (F.col("probability") >= F.lit(0.5)).cast("int"))
-        return params_text(params), fraud_f1(pred)
-
-    jobs = [(p, k) for p in candidates for k in folds]
+    cached: list[DataFrame] = []
+
+    def kept(df: DataFrame) -> DataFrame:
+        cached.append(df.cache())
+        return sized_for_training(df)
+
+    try:
+        folds = {}
+        for k in sorted(r[0] for r in data.select(fold_col).distinct().collect()):
+            train = data.filter(F.col(fold_col) != k)
+            train = kept(prepare_train(train) if prepare_train else train)
+            fitted = preprocess(train).fit(train)
+            folds[k] = kept(fitted.transform(train)), kept(fitted.transform(data.filter(F.col(fold_col) == k)))
+        yield folds
+    finally:
+        for df in cached:
+            df.unpersist()
+
+
+def _run_fits(data: DataFrame, run: Callable, jobs: list, parallelism: int | None = None) -> list:
     workers = parallelism or min(8, data.sparkSession.sparkContext.defaultParallelism)
     with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
-        scores = list(pool.map(run, jobs))
-    for df in list(trains.values()) + list(valids.values()):
-        df.unpersist()
+        return list(pool.map(run, jobs))
+
+
+def search_rounds(
+    data: DataFrame,
+    preprocess: Callable[[DataFrame], Pipeline],
+    estimator: Callable[[dict], GBTClassifier],
+    candidates: list[dict],
+    prepare_train: Callable[[DataFrame], DataFrame] | None = None,
+) -> dict:
+    """The boosting candidate with the smallest mean validation loss, and its best number of rounds.
+
+    A boosted model holds every shorter one, so one fit per fold tries all round counts up to
+    the candidate's ``rounds``. The loss is weighted as the estimator's weight column says.
+    """
+    with prepared_folds(data, preprocess, prepare_train) as folds:
+
+        def losses(job):
+            params, k = job
+            train, valid = folds[k]
+            return estimator(params).fit(train).evaluateEachIteration(valid)
+
+        found = _run_fits(data, losses, [(p, k) for p in candidates for k in folds])
+        per_candidate = [found[i : i + len(folds)] for i in range(0, len(found), len(folds))]
+    tried = [
+        (sum(after) / len(after), i, rounds)
+        for i, by_fold in enumerate(per_candidate)
+        for rounds, after in enumerate(zip(*by_fold), 1)
+    ]
+    _, i, rounds = min(tried)
+    return {**candidates[i], "rounds": rounds}
+
+
+def cross_validate(
+    data: DataFrame,
+    preprocess: Callable[[DataFrame], Pipeline],
+    estimator: Callable[[dict, DataFrame], object],
+    candidates: list[dict],
+    prepare_train: Callable[[DataFrame], DataFrame] | None = None,
+    parallelism: int | None = None,
+) -> list[dict]:
+    """Mean and population deviation of fraud-class F1 over the folds, per candidate."""
+    with prepared_folds(data, preprocess, prepare_train) as folds:
+
+        def run(job):
+            params, k = job
+            train, valid = folds[k]
+            pred = score(estimator(params, train).fit(train), valid)
+            return params_text(params), fraud_f1(pred)
+
+        scores = _run_fits(data, run, [(p, k) for p in candidates for k in folds], parallelism)
     per: dict[str, list[float]] = {}
     for key, f1 in scores:
         per.setdefault(key, []).append(f1)

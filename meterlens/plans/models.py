@@ -41,6 +41,8 @@ FOREST_SPACE = {
 }
 # Base forest before tuning.
 FOREST_BASE = {"trees": 50, "depth": 10, "leaf": 5, "feature_share": "sqrt", "bootstrap": True}
+# Deep boosted trees: every number of rounds up to the one given is tried.
+DEEP_GRID = {"depth": [5, 7], "rounds": [100], "rate": [0.05]}
 # Best published boosted-tree parameters for the max-change profile.
 BOOSTED_BEST = {"rounds": 200, "depth": 5, "rate": 0.1, "subsample": 0.8, "feature_share": "all", "min_gain": 0.3}
 
@@ -342,19 +344,21 @@ def fraud_boosted_trees_deep(spark: SparkSession, sf_dir: str) -> DataFrame:
     data = _split(features.encoded(_profile(spark, sf_dir, "mean")))
     train = data.filter(F.col("split") == "train")
     numeric, text = _columns(train, False)
-    folded = checkpoint(sampling.stratified_folds(train, 5, SEED, [KEY]))
+    # Validation rows count by class weight; oversampled training rows are balanced already.
+    folded = checkpoint(ml.class_weight_column(sampling.stratified_folds(train, 5, SEED, [KEY]), balanced=True))
+
+    def prepare(df: DataFrame) -> DataFrame:
+        return _oversampled(df).withColumn("weight", F.lit(1.0))
 
     def preprocess(fold_train: DataFrame) -> Pipeline:
         return Pipeline(stages=_prep_stages(fold_train, numeric, text, "index"))
 
-    def estimator(params: dict, fold_train: DataFrame):
-        return ml.boosted({**params, "leaf": 20}, seed=SEED)
+    def estimator(params: dict):
+        return ml.boosted({**params, "leaf": 20}, weighted=True, seed=SEED)
 
-    space = {"depth": [5, 7], "rounds": [50, 100], "rate": [0.05]}
-    results = ml.cross_validate(folded, preprocess, estimator, ml.grid(space), _oversampled)
-    best = min(results, key=lambda r: (r["rank"], r["params"]))["candidate"]
-    full = ml.sized_for_training(_oversampled(train).cache())
-    model = Pipeline(stages=preprocess(full).getStages() + [estimator(best, full)]).fit(full)
+    best = ml.search_rounds(folded, preprocess, estimator, ml.grid(DEEP_GRID), prepare)
+    full = ml.sized_for_training(checkpoint(prepare(train)))
+    model = Pipeline(stages=preprocess(full).getStages() + [estimator(best)]).fit(full)
     _save(model, spark, "fraud_boosted_trees_deep")
     return _predictions(model, data.filter(F.col("split") == "test"))
 
@@ -414,12 +418,11 @@ def fraud_experiment(spark: SparkSession, sf_dir: str, tiers: str = "mean") -> D
     fraud-class metrics of train and hold-out against the flag-everyone baseline."""
     data = _split(_profile(spark, sf_dir, tiers))
     grid = {"penalty": ["l1", "l2"], "C": [0.1, 1, 10], "class_weight": ["none"]}
-    _, model, full = _logistic_search(data, grid=grid)
+    _, model, _ = _logistic_search(data, grid=grid)
     _save(model, spark, "fraud_experiment")
-    test = data.filter(F.col("split") == "test")
     parts = []
-    for split, df in [("train", full), ("test", test)]:
-        scored = ml.score(model, df).select("target", F.col("probability").alias("score"))
+    for split in ("train", "test"):
+        scored = ml.score(model, data.filter(F.col("split") == split)).select("target", F.col("probability").alias("score"))
         parts.append(evaluation.baseline_comparison_of(scored, threshold=0.5).withColumn("split", F.lit(split)))
     report = parts[0].unionByName(parts[1]).select("split", "model", "recall", "precision", "roc_auc")
     return write_parquet(report, output_path(spark, "reports", "fraud_experiment"))
