@@ -107,15 +107,21 @@ def encode_scoring_clients(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def align_scoring_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Separately encoded training and scoring tables brought to the scoring schema:
-    train-only indicators are added to the scoring side as false."""
+    """Separately encoded training and scoring clients with the same columns, in the scoring order.
+
+    Train-only indicators are false for scoring clients; scoring-only ones are NULL for training
+    clients. ``part`` tells the two apart, and scoring clients have no ``target``.
+    """
     clients, invoices = features.billing_tables(spark, sf_dir)
     train = features.encoded(features.client_profile(clients, invoices, "mean"))
     s_clients, s_invoices = features.billing_tables(spark, sf_dir, labelled=False)
     scoring = features.encoded(features.client_profile(s_clients, s_invoices, "mean"))
     scoring = add_missing_indicators(train, scoring)
-    # Training rows take the scoring schema: scoring-only indicators arrive as NULL.
-    return align_to(train, scoring, keep=["client_id", "target"])
+    front = ["client_id", "target"]
+    scoring = scoring.withColumn("target", F.lit(None).cast("int"))
+    parts = {"train": align_to(train, scoring, front), "scoring": align_to(scoring, scoring, front)}
+    train, scoring = (df.withColumn("part", F.lit(part)) for part, df in parts.items())
+    return train.unionByName(scoring)
 
 
 def preprocess(spark: SparkSession, sf_dir: str) -> DataFrame:

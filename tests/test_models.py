@@ -45,6 +45,26 @@ def test_cross_validation_ranks_and_beats_baseline(spark):
     assert all(0 <= r["fold_f1_std"] for r in results)
 
 
+def test_boosting_search_tries_every_round_and_releases_its_tables(spark):
+    folded = stratified_folds(ml.with_label(_clients(spark)), 2, 1, ["client_id"])
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+
+    def preprocess(train):
+        return Pipeline(stages=ml.preprocessing(["broken", "noise"], [], "index"))
+
+    def loss(params, k):
+        train, valid = (folded.filter(f"fold {sign} {k}") for sign in ("!=", "="))
+        fitted = preprocess(train).fit(train)
+        return ml.boosted(params).fit(fitted.transform(train)).evaluateEachIteration(fitted.transform(valid))
+
+    candidate = {"depth": 2, "rounds": 4, "rate": 0.5}
+    best = ml.search_rounds(folded, preprocess, ml.boosted, [candidate])
+    folds = [r.fold for r in folded.select("fold").distinct().collect()]
+    sums = [sum(after) for after in zip(*(loss(candidate, k) for k in folds))]
+    assert best == {**candidate, "rounds": 1 + sums.index(min(sums))}
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= before
+
+
 def test_pipeline_scores_unseen_codes_and_reloads(spark, tmp_path):
     df = ml.with_label(_clients(spark))
     model = Pipeline(stages=ml.preprocessing(["broken", "noise"], ["catg"], "onehot") + [ml.logistic({"C": 10}, 300)]).fit(df)

@@ -2,8 +2,9 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from meterlens.plans import coffee, preparation as p
+from meterlens.plans import coffee, features, preparation as p
 from tests.compare import assert_same
 
 CASES = [
@@ -47,3 +48,10 @@ def test_encoding_uses_training_vocabulary(spark, sf_dir):
     assert any(c.startswith("client_catg_") for c in scoring.columns)
     aligned = p.align_scoring_columns(spark, sf_dir)
     assert aligned.columns[:2] == ["client_id", "target"]
+    indicators = [c for c, kind in aligned.dtypes if kind == "boolean"]
+    rows = {r.part: r for r in aligned.groupBy("part").agg(*(F.count(c).alias(c) for c in [*indicators, "client_id", "target"])).collect()}
+    # The profiles hold the clients that have invoices.
+    assert rows["train"].client_id == features.client_features_mean(spark, sf_dir).count()
+    assert rows["scoring"].client_id == scoring.count()
+    assert all(rows["scoring"][c] == rows["scoring"].client_id for c in indicators)
+    assert rows["scoring"].target == 0 < rows["train"].target
