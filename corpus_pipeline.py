@@ -17,9 +17,9 @@ from meterlens.llm.queries import table, tokenizer_file
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; a missing ``lang`` is filled in."""
-    found = language.identify(docs, language.train(docs)).where(F.col("lang_pred") != "und")
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    """Documents with a letter; a missing ``lang`` is filled in if there are labelled texts to learn from."""
+    found = language.identify(docs, language.train(docs)).where(language.has_letter("text"))
+    return found.withColumn("lang", F.coalesce("lang", F.nullif("lang_pred", F.lit("und")))).select(*docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlens.llm.text import add_fields, in_slices, text_bytes
@@ -153,11 +153,14 @@ def train(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: st
     return ByteNetwork(languages).fit(np.concatenate(cells), labels)
 
 
+def has_letter(text: str) -> Column:
+    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+
+
 def identify(docs: DataFrame, network: ByteNetwork | None, text: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, the mean probability of that language."""
     nothing = F.struct(F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
     if network is None:
         return add_fields(docs, nothing, ["lang_pred", "score"])
     guess = F.arrow_udf(in_slices(network.guess), "lang_pred string, score double")(F.col(text))
-    has_letter = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
-    return add_fields(docs, F.when(has_letter, guess).otherwise(nothing), ["lang_pred", "score"])
+    return add_fields(docs, F.when(has_letter(text), guess).otherwise(nothing), ["lang_pred", "score"])

@@ -5,6 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from meterlens.llm import language, markov, privacy, toxicity
 
 
@@ -25,6 +26,13 @@ def test_language_of_held_out_texts(spark):
     assert {(r.lang_pred, r.score) for r in language.identify(odd, network).collect()} == {("und", 0.0)}
 
 
+def test_documents_without_any_language_label_are_kept(spark):
+    rows = [(1, "one two", None), (2, "trois", None), (3, "12 !?", None), (4, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, docs, "").collect()
+    assert {(r.doc_id, r.lang) for r in kept} == {(1, None), (2, None)}
+
+
 def test_toxicity_of_held_out_texts(spark):
     draw, rows, labels = random.Random(2), [], []
     for i in range(1200):
