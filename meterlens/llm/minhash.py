@@ -10,8 +10,9 @@ one step for each element plus a number of darts that depends on the signature's
 Documents that agree on a whole band of coordinates are candidates. In a small bucket every pair
 is compared. A large bucket compares its members with the most central one, and is dealt again by
 longer bands until its parts are small or its members have equal signatures. So no group is
-compared pair by pair, and none is dropped. Pairs whose signatures agree in the wanted share of
-coordinates are linked, and linked documents form classes.
+compared pair by pair, and none is dropped. Pairs whose signatures agree nearly often enough are compared
+shingle by shingle, and linked if their true similarity is the wanted one or more. Linked
+documents form classes.
 
 Defined results: equal texts are one class from the start; a text without words, or null, is
 alone in its class; a text with fewer words than a shingle is one element; rows with the same id
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlens.llm.files import saved
-from meterlens.llm.text import LOWER, WORD_BYTES, in_slices, mix, span_hashes, text_bytes, word_spans
+from meterlens.llm.text import LOWER, WORD_BYTES, in_slices, mix, slices, span_hashes, text_bytes, word_spans
 
 SHINGLE_WORDS = 5
 COORDINATES = 250
@@ -37,6 +38,8 @@ BANDS = 25
 BAND_WIDTHS = (BAND_ROWS, 10, 20, 50, 120)
 #: Buckets up to this size are compared pair by pair.
 SMALL_BUCKET = 8
+#: Standard errors below the wanted similarity down to which an estimate is checked.
+MARGIN = 5
 
 
 def shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -113,6 +116,35 @@ def agreement(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array((a == b).mean(axis=1) if len(left) else np.zeros(0))
 
 
+def similarities(left: pa.Array, right: pa.Array) -> pa.Array:
+    """The weighted Jaccard similarity of each pair of texts, from all their shingles."""
+    found = [np.zeros(0)]
+    start = 0
+    for part in slices(left):
+        size = len(part)
+        doc, element, weight = shingles(pa.concat_arrays([part, right.slice(start, size)]), SHINGLE_WORDS)
+        order = np.lexsort((element, doc % size))
+        pair, element, weight = (doc % size)[order], element[order], weight[order]
+        both = (pair[1:] == pair[:-1]) & (element[1:] == element[:-1])
+        shared = np.bincount(pair[1:][both], np.minimum(weight[1:], weight[:-1])[both], minlength=size)
+        found.append(shared / np.maximum(np.bincount(pair, weight, minlength=size) - shared, 1))
+        start += size
+    return pa.array(np.concatenate(found))
+
+
+def alike(pairs: DataFrame, signed: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) of ids whose texts have the wanted similarity."""
+
+    def joined(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
+        one, other = (table.select(F.col("id").alias(c), F.col(value).alias(f"{c}_{value}")) for c in ("a", "b"))
+        return pairs.join(one, "a").join(other, "b")
+
+    least = similarity - MARGIN * (similarity * (1 - similarity) / COORDINATES) ** 0.5
+    near = joined(pairs, signed, "signature").where(F.arrow_udf(agreement, "double")("a_signature", "b_signature") >= least)
+    near = saved(near.select("a", "b").distinct())
+    return joined(near, texts, "text").where(F.arrow_udf(similarities, "double")("a_text", "b_text") >= similarity).select("a", "b")
+
+
 def candidates(signed: DataFrame) -> DataFrame:
     """Pairs (``a``, ``b``) of ids that share a bucket, as the module's docstring says."""
     rows = signed.select("id", "signature", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band"))
@@ -176,11 +208,8 @@ def classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similar
     texts = saved(table.where("id is not null").groupBy("text_key").agg(F.min("id").alias("first")))
     signed = table.where("signature is not null").join(texts.select(F.col("first").alias("id")).distinct(), "id", "left_semi")
     signed = saved(signed.select("id", "signature").dropDuplicates(["id"]))
-    one, other = (signed.select(F.col("id").alias(c), F.col("signature").alias(f"{c}_signature")) for c in ("a", "b"))
-
-    alike = F.arrow_udf(agreement, "double")("a_signature", "b_signature")
-    least = similarity - 2 * (similarity * (1 - similarity) / COORDINATES) ** 0.5
-    links = candidates(signed).join(one, "a").join(other, "b").where(alike >= least).select("a", "b")
+    content = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where("id is not null")
+    links = alike(candidates(signed), signed, content, similarity)
     same_id = table.join(texts, "text_key").select(F.col("id").alias("a"), F.col("first").alias("b"))
     found = connected(links.unionByName(same_id))
     ids = docs.select(F.col(doc_id).alias("id"))

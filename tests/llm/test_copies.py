@@ -45,6 +45,24 @@ def test_copies_share_a_class_and_others_do_not(spark):
     assert found == {i: min(ids) for ids in groups.values() for i in ids}
 
 
+def form_pairs(pairs, common, shared, own):
+    """Filled-in forms, two of each pair alike: a common text, a passage of the pair and one of their own."""
+    draw, new = random.Random(12), iter(range(10**9))
+    form = draw.choices([f"w{i}" for i in range(3000)], k=common)
+    rows = []
+    for pair in range(pairs):
+        passage = [f"p{next(new)}" for _ in range(shared)]
+        rows += [(2 * pair + k, " ".join(form + passage + [f"o{next(new)}" for _ in range(own)])) for k in (0, 1)]
+    return rows
+
+
+def test_texts_just_below_the_similarity_are_apart(spark):
+    rows = form_pairs(40, 400, 20, 57)
+    assert 0.77 < similarity(rows[0][1], rows[1][1]) < 0.8
+    found = minhash.classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.class_id == r.doc_id for r in found)
+
+
 def test_block_tables_find_all_fingerprints_within_the_radius(spark):
     draw, prints = random.Random(4), []
     for _ in range(40):
