@@ -7,12 +7,12 @@ inside the element's weight. The earliest dart of a coordinate is its value. Two
 on a coordinate with the probability of their weighted Jaccard similarity, and a document costs
 one step for each element plus a number of darts that depends on the signature's length only.
 
-Documents that agree on a whole band of coordinates are candidates. In a small bucket every pair
-is compared. A large bucket compares its members with the most central one, and is dealt again by
-longer bands until its parts are small or its members have equal signatures. So no group is
-compared pair by pair, and none is dropped. Pairs whose signatures agree nearly often enough are compared
-shingle by shingle, and linked if their true similarity is the wanted one or more. Linked
-documents form classes.
+Documents that agree on a whole band of coordinates share a bucket. Pairs in a bucket whose
+signatures agree nearly often enough are compared shingle by shingle, and linked if their true
+similarity is the wanted one or more. Linked documents form classes, and members of one class
+need no comparison with each other. A bucket with many members outside its largest class compares
+all with the most central one only; members that are then still in different classes are dealt
+again by longer bands, as many as a pair of the wanted similarity needs to share a bucket.
 
 Defined results: equal texts are one class from the start; a text without words, or null, is
 alone in its class; a text with fewer words than a shingle is one element; rows with the same id
@@ -21,6 +21,9 @@ share a class; a row without id has no class.
 
 from __future__ import annotations
 
+from itertools import count
+from math import comb
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -32,14 +35,20 @@ from meterlens.llm.text import LOWER, WORD_BYTES, in_slices, mix, slices, span_h
 
 SHINGLE_WORDS = 5
 COORDINATES = 250
+#: Coordinates of a band in the first deal, and how many more it has in each later one.
 BAND_ROWS = 5
-BANDS = 25
-#: Coordinates that the members of a bucket share, from the first deal to the last.
-BAND_WIDTHS = (BAND_ROWS, 10, 20, 50, 120)
-#: Buckets up to this size are compared pair by pair.
-SMALL_BUCKET = 8
+#: The share of pairs of just the wanted similarity that may share no bucket in a deal.
+MISSED = 0.0005
+#: Members outside a bucket's largest class up to which all its pairs are compared, in the first deal.
+#: Each later deal allows ``FEW_GROWTH`` times as many, so that groups which no band parts are compared too.
+FEW = 8
+FEW_GROWTH = 4
+#: Bands whose keys are made at a time.
+BANDS_AT_ONCE = 64
 #: Standard errors below the wanted similarity down to which an estimate is checked.
 MARGIN = 5
+#: A character that belongs to a word.
+WORD = r"[0-9A-Za-z]|[^\x00-\x7F]"
 
 
 def shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -132,6 +141,56 @@ def similarities(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(np.concatenate(found))
 
 
+def bands_needed(width: int, similarity: float) -> int:
+    """Bands of ``width`` coordinates of which a pair shares one, but for ``MISSED`` of the pairs.
+
+    All bands are drawn from the same coordinates, so pairs that agree on few of them count as such.
+    """
+    agreed = np.arange(COORDINATES + 1)
+    chance = np.array([comb(COORDINATES, int(k)) * similarity**k * (1 - similarity) ** (COORDINATES - k) for k in agreed.tolist()])
+    apart = 1 - (agreed / COORDINATES) ** width
+    low, high = 0, 1
+    while chance @ apart**high > MISSED:
+        low, high = high, high * 2
+    while high - low > 1:
+        middle = (low + high) // 2
+        low, high = (middle, high) if chance @ apart**middle > MISSED else (low, middle)
+    return high
+
+
+def dealt(signed: DataFrame, width: int, bands: int) -> DataFrame:
+    """Each ``id`` with the ``key`` of its bucket in each of ``bands`` bands."""
+
+    def keys(signatures: pa.Array, parts: pa.Array) -> pa.Array:
+        values = np.frombuffer(b"".join(signatures.to_pylist()), "<u4").reshape(len(signatures), -1).astype(np.uint64)
+        parts, out = parts.to_numpy(zero_copy_only=False), [None] * len(signatures)
+        for part in np.unique(parts):
+            rows = np.flatnonzero(parts == part)
+            first = int(part) * BANDS_AT_ONCE
+            numbers = np.arange(first, min(first + BANDS_AT_ONCE, bands))
+            # Bands follow each other through shuffled coordinates, so few of them overlap.
+            draw = np.random.default_rng([width, int(part)])
+            whole = COORDINATES // width
+            turns = [draw.permutation(COORDINATES)[: whole * width] for _ in range(-(-BANDS_AT_ONCE // whole))]
+            chosen = np.concatenate(turns).reshape(-1, width)[: len(numbers)]
+            key = np.tile(mix(numbers.astype(np.uint64)), (len(rows), 1))
+            for column in chosen.T:
+                key = mix(key + values[rows][:, column])
+            for row, made in zip(rows, key.view(np.int64)):
+                out[row] = made
+        return pa.array(out, pa.list_(pa.int64()))
+
+    parts = F.explode(F.sequence(F.lit(0), F.lit((bands - 1) // BANDS_AT_ONCE))).alias("part")
+    return signed.select("id", "signature", parts).select("id", F.explode(F.arrow_udf(keys, "array<long>")("signature", "part")).alias("key"))
+
+
+def with_class(rows: DataFrame, found: DataFrame | None) -> DataFrame:
+    """``rows`` with the column ``root``: the class of ``id`` so far."""
+    if found is None:
+        return rows.withColumn("root", F.col("id"))
+    return rows.join(found, "id", "left").withColumn("root", F.coalesce("class_id", "id")).drop("class_id")
+
+
 def alike(pairs: DataFrame, signed: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) of ids whose texts have the wanted similarity."""
 
@@ -145,32 +204,41 @@ def alike(pairs: DataFrame, signed: DataFrame, texts: DataFrame, similarity: flo
     return joined(near, texts, "text").where(F.arrow_udf(similarities, "double")("a_text", "b_text") >= similarity).select("a", "b")
 
 
-def candidates(signed: DataFrame) -> DataFrame:
-    """Pairs (``a``, ``b``) of ids that share a bucket, as the module's docstring says."""
-    rows = signed.select("id", "signature", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band"))
-    pairs = []
-    for width in BAND_WIDTHS:
-        part = F.substring("signature", F.col("band") * 4 * BAND_ROWS + 1, F.lit(4 * width))
-        keyed = rows.select("id", "band", F.xxhash64("band", part).alias("key"))
-        sizes = saved(keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
-        small = keyed.join(sizes.where(F.col("n") <= SMALL_BUCKET), "key").groupBy("key").agg(F.array_sort(F.collect_list("id")).alias("ids"))
-        pairs.append(
-            small.select(F.posexplode("ids").alias("at", "a"), "ids")
-            .select("a", F.explode(F.slice("ids", F.col("at") + 2, F.size("ids"))).alias("b"))
-            .distinct()
-        )
-        large = sizes.where(F.col("n") > SMALL_BUCKET)
-        if large.isEmpty():
-            break
-        members = keyed.join(large, "key").withColumn("central", F.sum("n").over(Window.partitionBy("id")))
-        members = saved(members)
-        heads = members.groupBy("key").agg(F.max_by("id", F.struct("central", -F.col("id"))).alias("a"))
-        pairs.append(members.join(saved(heads), "key").where("a != id").select("a", F.col("id").alias("b")).distinct())
-        rows = members.select("id", "band").join(signed.select("id", "signature"), "id")
-    found = pairs[0]
-    for more in pairs[1:]:
-        found = found.unionByName(more)
-    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+def near_copies(signed: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Each id that has a near-duplicate with its ``class_id``, as the module's docstring says."""
+    members, found = signed, None
+    for deal in count():
+        width, few = BAND_ROWS * (deal + 1), FEW * FEW_GROWTH**deal
+        keyed = dealt(members, width, bands_needed(width, similarity))
+        shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+        shared = saved(with_class(keyed.join(shared, "key"), found))
+        largest = shared.groupBy("key", "root").agg(F.count("*").alias("part")).groupBy("key")
+        largest = largest.agg(F.max_by("root", F.struct("part", "root")).alias("main"), (F.sum("part") - F.max("part")).alias("outside"))
+        shared = saved(shared.join(largest.where("outside > 0"), "key"))
+
+        small = shared.where(F.col("outside") <= few)
+        one = small.where("root != main").select("key", F.col("id").alias("a"), F.col("root").alias("a_root"))
+        other = small.select("key", "main", F.col("id").alias("b"), F.col("root").alias("b_root"))
+        pairs = one.join(other, "key").where("a_root != b_root and (b_root = main or a < b)").select("a", "b")
+
+        large = shared.where(F.col("outside") > few)
+        last = large.isEmpty()
+        if not last:
+            central = large.withColumn("central", F.sum("n").over(Window.partitionBy("id")))
+            heads = central.groupBy("key").agg(F.max_by(F.struct("id", "root"), F.struct("central", -F.col("id"))).alias("head"))
+            star = large.join(saved(heads), "key").where("head.root != root")
+            pairs = pairs.unionByName(star.select(F.col("head.id").alias("a"), F.col("id").alias("b")))
+        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        links = alike(pairs, signed, texts, similarity)
+        if found is not None:
+            links = links.unionByName(found.select(F.col("id").alias("a"), F.col("class_id").alias("b")))
+        found = connected(links)
+        if last:
+            return found
+        mixed = with_class(large.select("id", "key"), found)
+        mixed = mixed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+        again = large.join(mixed, "key", "left_semi").select("id").distinct()
+        members = saved(signed.join(again, "id", "left_semi"))
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -200,18 +268,17 @@ def connected(links: DataFrame) -> DataFrame:
 
 def classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = 0.8) -> DataFrame:
     """One row for each document: its id and ``class_id``, the smallest id of its near-duplicates."""
-    key = F.coalesce(F.md5(text), F.concat(F.lit("null "), F.col(doc_id).cast("string")))
-    table = docs.select(F.col(doc_id).alias("id"), key.alias("text_key"), F.arrow_udf(in_slices(signatures), "binary")(text).alias("signature"))
-    table = saved(table)
-    wordless = F.when(F.col("signature").isNull(), F.col("id").cast("string"))
-    table = table.withColumn("text_key", F.concat_ws(" ", "text_key", wordless))
-    texts = saved(table.where("id is not null").groupBy("text_key").agg(F.min("id").alias("first")))
-    signed = table.where("signature is not null").join(texts.select(F.col("first").alias("id")).distinct(), "id", "left_semi")
-    signed = saved(signed.select("id", "signature").dropDuplicates(["id"]))
-    content = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where("id is not null")
-    links = alike(candidates(signed), signed, content, similarity)
-    same_id = table.join(texts, "text_key").select(F.col("id").alias("a"), F.col("first").alias("b"))
-    found = connected(links.unionByName(same_id))
+    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where("id is not null")
+    text_key = F.when(F.col("text").rlike(WORD), F.md5("text")).otherwise(F.concat(F.lit("alone "), F.col("id").cast("string")))
+    keys = saved(texts.select("id", text_key.alias("text_key")))
+    firsts = saved(keys.groupBy("text_key").agg(F.min("id").alias("id")))
+    signed = texts.select("id", text_key.alias("text_key"), F.arrow_udf(in_slices(signatures), "binary")("text").alias("signature"))
+    signed = signed.where("signature is not null").join(firsts, ["id", "text_key"], "left_semi")
+    signed = saved(signed.dropDuplicates(["id", "text_key"]).select("id", "signature"))
+
+    near = near_copies(signed, texts, similarity).select(F.col("id").alias("a"), F.col("class_id").alias("b"))
+    same = keys.join(firsts.withColumnRenamed("id", "b"), "text_key").select(F.col("id").alias("a"), "b")
+    found = connected(near.unionByName(same))
     ids = docs.select(F.col(doc_id).alias("id"))
     return ids.join(found, "id", "left").select(F.col("id").alias(doc_id), F.coalesce("class_id", "id").alias("class_id"))
 

@@ -63,6 +63,14 @@ def test_texts_just_below_the_similarity_are_apart(spark):
     assert all(r.class_id == r.doc_id for r in found)
 
 
+def test_pairs_are_found_in_a_large_family_with_common_text(spark):
+    rows = form_pairs(500, 400, 45, 54)
+    assert 0.8 <= similarity(rows[0][1], rows[1][1]) < 0.81 and 0.66 < similarity(rows[0][1], rows[2][1]) < 0.68
+    found = minhash.classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.class_id in (r.doc_id, r.doc_id // 2 * 2) for r in found)
+    assert sum(r.class_id == r.doc_id // 2 * 2 for r in found) >= 998
+
+
 def test_block_tables_find_all_fingerprints_within_the_radius(spark):
     draw, prints = random.Random(4), []
     for _ in range(40):
