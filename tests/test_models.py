@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from meterlens.operators import modeling as ml
 from meterlens.operators.isolation import fit_isolation_forest, flag_top_share, score_isolation_forest
 from meterlens.operators.sampling import stratified_folds
+from meterlens.plans import models
 
 
 def _clients(spark, n=300, seed=0):
@@ -97,3 +98,8 @@ def test_isolation_forest_ranks_planted_outliers_first(spark):
     low = flagged.filter("prediction = 1").agg(F.min("anomaly_score")).first()[0]
     high = flagged.filter("prediction = 0").agg(F.max("anomaly_score")).first()[0]
     assert low >= high
+
+
+def test_forest_search_reaches_beyond_the_base_forest():
+    for name in ("trees", "depth", "leaf"):
+        assert min(models.FOREST_SPACE[name]) < models.FOREST_BASE[name] < max(models.FOREST_SPACE[name])
