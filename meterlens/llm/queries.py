@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlens.llm import bpe, contamination, language, markov, minhash, privacy, tokenfiles, toxicity, warc
+from meterlens.llm import bpe, contamination, language, markov, minhash, privacy, repeats, tokenfiles, toxicity, warc
 from meterlens.llm.files import run_folder
 from meterlens.llm.text import fold
 from meterlens.sources.tables import table_path
@@ -119,3 +119,15 @@ def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     return tokenfiles.read_tokens(spark, folder).select(
         F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("tokens").alias("ids_crc32")
     )
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without the passages that also stand elsewhere in the corpus."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
+    return repeats.remove_repeats(docs).select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        F.col("removed").alias("n_removed"),
+        F.col("spans").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
