@@ -3,8 +3,8 @@
 A window is a run of ``LEAST`` bytes. Each window is dealt by its smallest gram, chosen by hash, so
 equal windows meet wherever they stand, and neighbouring windows mostly share a gram and travel as
 one stretch. Grams that occur once are dropped. Equal stretches count as one; where a gram has
-different ones, a suffix array of them puts equal windows side by side. A gram with more stretches
-than a task should hold is settled window by window instead, which Spark counts.
+different ones, a suffix array of them puts equal windows side by side. If a gram has more stretches
+than a task should sort, they are dealt again by longer grams, in the end by whole windows.
 
 Only small rows are dealt for all texts. Bytes are sent for one of each of the different stretches
 that share a gram, and texts once more to be joined with what was found in them.
@@ -24,41 +24,37 @@ from pyspark.sql import functions as F
 
 from meterlens.llm.files import saved
 from meterlens.llm.suffixes import runs, suffix_order
-from meterlens.llm.text import BYTE_CODES, mix, ragged, slices, text_bytes
+from meterlens.llm.text import BYTE_CODES, mix, slices, text_bytes
 
 LEAST = 200
-#: Windows of one stretch at most; a gram is as long as what all of them share.
-STRETCH = 128
-GRAM = LEAST - STRETCH + 1
+#: Windows of one stretch at most, in the first deal and in those that follow where it is needed. A
+#: gram is as long as what all windows of a stretch share, so in the last deal it is the window.
+WIDTHS = (128, 16, 1)
 #: Window positions handled at a time, and the bits that number them.
 AT_ONCE = 1 << 19
 PLACE_MASK = np.uint64((1 << 20) - 1)
-#: Different stretches of one gram that a task sorts; more are settled by Spark.
+#: Different stretches of one gram that are sorted together; more are dealt again.
 TOGETHER = 64
 #: Bytes that are sorted at a time.
 SORTED_BYTES = 1 << 20
-STRETCHES = pa.schema([("id", pa.binary()), ("at", pa.int32()), ("windows", pa.int32()), ("gram", pa.int64()), ("digest", pa.int64())])
+STRETCHES = pa.schema([("at", pa.int32()), ("windows", pa.int32()), ("gram", pa.int64()), ("digest", pa.int64())])
 FOUND = "gram long, digest long, start int, end int"
 FOUND_ARROW = pa.schema([("gram", pa.int64()), ("digest", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])
 
 
-def gram_hashes(content: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def gram_hashes(content: np.ndarray, gram: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the grams and of the windows that start at each byte."""
-    known, size = BYTE_CODES[content], 1
 
-    def longer(hashes: np.ndarray, size: int, wanted: int) -> np.ndarray:
-        # Two grams that overlap, or just meet, make the longer one.
-        step = wanted - size
-        return mix(hashes[:-step] * np.uint64(0x9E3779B97F4A7C15) + hashes[step:] + np.uint64(wanted))
+    def grown(hashes: np.ndarray, size: int, wanted: int) -> np.ndarray:
+        # Two runs that overlap, or just meet, make a longer one.
+        while size < wanted:
+            step = min(size, wanted - size)
+            size += step
+            hashes = mix(hashes[:-step] * np.uint64(0x9E3779B97F4A7C15) + hashes[step:] + np.uint64(size))
+        return hashes
 
-    while size * 2 <= GRAM:
-        known, size = longer(known, size, size * 2), size * 2
-    grams = longer(known, size, GRAM) if size < GRAM else known
-    windows, size = grams, GRAM
-    while size < LEAST:
-        wanted = min(size * 2, LEAST)
-        windows, size = longer(windows, size, wanted), wanted
-    return grams, windows
+    grams = grown(BYTE_CODES[content], 1, gram)
+    return grams, grown(grams, gram, LEAST)
 
 
 def smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -70,18 +66,18 @@ def smallest(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def stretches(content: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+def stretches(content: np.ndarray, bounds: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Text number, start, count of windows, gram and digest of each stretch of many texts.
 
     The digest tells stretches of one gram apart.
     """
     for low in range(0, len(content) - LEAST + 1, AT_ONCE):
         part = content[low : low + AT_ONCE + LEAST - 1]
-        grams, windows = gram_hashes(part)
+        grams, windows = gram_hashes(part, LEAST - width + 1)
         # The lower bits hold the place, so the first of equal grams counts. Then no stretch holds
         # the same window twice, not even where a text repeats itself.
         ranked = (grams & ~PLACE_MASK) | np.arange(len(grams), dtype=np.uint64)
-        chosen = (smallest(ranked, STRETCH) & PLACE_MASK).astype(np.int64)
+        chosen = (smallest(ranked, width) & PLACE_MASK).astype(np.int64)
         place = np.arange(low, low + len(chosen))
         text = np.searchsorted(bounds, place, "right") - 1
         whole = place + LEAST <= bounds[text + 1]
@@ -95,15 +91,21 @@ def stretches(content: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndar
         yield text[first], start - bounds[text[first]], count, grams[chosen[first]].view(np.int64), digest.view(np.int64)
 
 
-def list_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        done = 0
-        for part in slices(batch.column("text")):
-            ids = batch.column("id").slice(done, len(part))
-            done += len(part)
-            for text, *columns in stretches(*text_bytes(part)):
-                columns = [pa.array(c, f.type) for c, f in zip(columns, list(STRETCHES)[1:])]
-                yield pa.RecordBatch.from_arrays([ids.take(pa.array(text)), *columns], schema=STRETCHES)
+def list_stretches(texts: DataFrame, width: int) -> DataFrame:
+    """The stretches of each text, with its ``id`` and number of ``copies``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for part in slices(batch.column("text")):
+                own = batch.select(["id", "copies"]).slice(done, len(part))
+                done += len(part)
+                for text, *columns in stretches(*text_bytes(part), width):
+                    columns = [pa.array(c, f.type) for c, f in zip(columns, STRETCHES)]
+                    yield pa.RecordBatch.from_arrays([*own.take(pa.array(text)).columns, *columns], ["id", "copies", *STRETCHES.names])
+
+    kind = texts.schema["id"].dataType.simpleString()
+    return texts.select("id", "copies", "text").mapInArrow(run, f"id {kind}, copies long, at int, windows int, gram long, digest long")
 
 
 def equal_windows(content: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -149,11 +151,11 @@ def shared_windows(pieces: pa.Array, grams: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def sort_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shared windows of ``gram``, ``digest`` and ``bytes``, with the rows of a gram side by side."""
+    """Shared windows of ``gram``, ``digest`` and ``text``, with the rows of a gram side by side."""
 
     def settle(rows: pa.Table) -> pa.RecordBatch:
         rows = rows.combine_chunks()
-        number, start, end = shared_windows(rows["bytes"].chunk(0), rows["gram"].to_numpy())
+        number, start, end = shared_windows(rows["text"].chunk(0), rows["gram"].to_numpy())
         own = rows.select(["gram", "digest"]).take(pa.array(number)).to_batches()
         columns = own[0].columns if own else [pa.array([], pa.int64())] * 2
         return pa.RecordBatch.from_arrays([*columns, pa.array(start, pa.int32()), pa.array(end, pa.int32())], schema=FOUND_ARROW)
@@ -161,48 +163,33 @@ def sort_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
         done = 0
-        for part in slices(batch.column("bytes"), SORTED_BYTES):
+        for part in slices(batch.column("text"), SORTED_BYTES):
             waiting.append(batch.slice(done, len(part)))
             done += len(part)
             rows = pa.Table.from_batches(waiting)
             last = int(runs(rows["gram"].to_numpy())[-2])
-            if last and rows["bytes"].nbytes >= SORTED_BYTES:
+            if last and rows["text"].nbytes >= SORTED_BYTES:
                 yield settle(rows.slice(0, last))
                 waiting = rows.slice(last).to_batches()
     if waiting:
         yield settle(pa.Table.from_batches(waiting))
 
 
-def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each window of each stretch, as the hash of its bytes."""
-    names = ["gram", "digest", "copies", "at", "window"]
-    for batch in batches:
-        done = 0
-        for part in slices(batch.column("bytes")):
-            content, bounds = text_bytes(part)
-            _, hashes = gram_hashes(content)
-            count = np.diff(bounds) - LEAST + 1
-            place = ragged(bounds[:-1], count)
-            piece = np.repeat(np.arange(len(part)), count)
-            own = batch.select(["gram", "digest", "copies"]).slice(done, len(part)).take(pa.array(piece))
-            at = pa.array(place - bounds[piece], pa.int32())
-            yield pa.RecordBatch.from_arrays([*own.columns, at, pa.array(hashes[place].view(np.int64))], names)
-            done += len(part)
-
-
-def repeated_parts(texts: DataFrame) -> DataFrame:
+def repeated_parts(texts: DataFrame, deal: int = 0) -> DataFrame:
     """Each ``id`` with the ``start`` and ``end`` of parts whose windows all occur elsewhere too.
 
-    ``texts`` has an ``id`` and a ``text`` for each row; rows with equal ids have equal texts.
+    ``texts`` has an ``id``, a ``text`` and its number of ``copies``; rows with equal ids have equal texts.
     """
-    listed = saved(texts.mapInArrow(list_stretches, "id binary, at int, windows int, gram long, digest long"))
-    grams = listed.groupBy("gram").agg(F.count("*").alias("n"), (F.min("digest") != F.max("digest")).alias("mixed"))
+    listed = saved(list_stretches(texts, WIDTHS[deal]))
+    grams = listed.groupBy("gram").agg(F.sum("copies").alias("n"), (F.min("digest") != F.max("digest")).alias("mixed"))
     listed = saved(listed.join(grams.where("n > 1").drop("n"), "gram"))
     whole = listed.where("not mixed").select("id", F.col("at").alias("start"), (F.col("at") + F.col("windows") + LEAST - 1).alias("end"))
 
     # One of each different stretch, and where to fetch its bytes.
     one = F.min(F.struct("id", "at", "windows")).alias("one")
-    different = saved(listed.where("mixed").groupBy("gram", "digest").agg(F.count("*").alias("copies"), one))
+    different = saved(listed.where("mixed").groupBy("gram", "digest").agg(F.sum("copies").alias("copies"), one))
+    if different.isEmpty():
+        return whole
     sizes = different.groupBy("gram").agg(F.count("*").alias("size"))
     place = F.struct("gram", "digest", "copies", "size", "one.at", "one.windows")
     wanted = different.join(sizes, "gram").groupBy("one.id").agg(F.collect_list(place).alias("places"))
@@ -210,19 +197,18 @@ def repeated_parts(texts: DataFrame) -> DataFrame:
         "places",
         lambda p: F.struct(p.gram, p.digest, p.copies, p.size, F.substring(F.col("text").cast("binary"), p.at + 1, p.windows + LEAST - 1)),
     )
-    pieces = texts.join(wanted, "id").select(F.inline(fetched)).toDF("gram", "digest", "copies", "size", "bytes")
+    pieces = texts.drop("copies").join(wanted, "id").select(F.inline(fetched)).toDF("gram", "digest", "copies", "size", "text")
     pieces = saved(pieces.dropDuplicates(["gram", "digest"]))
 
     few = pieces.where(F.col("size") <= TOGETHER).repartition("gram").sortWithinPartitions("size", "gram")
-    neighbours = few.select("gram", "digest", "bytes").mapInArrow(sort_stretches, FOUND)
-    many = pieces.where(F.col("size") > TOGETHER).select("gram", "digest", "copies", "bytes")
-    many = many.mapInArrow(list_windows, "gram long, digest long, copies long, start int, window long")
-    twice = many.groupBy("gram", "window").agg(F.sum("copies").alias("n")).where("n > 1").drop("n")
-    counted = many.join(twice, ["gram", "window"]).select("gram", "digest", "start", (F.col("start") + LEAST).alias("end"))
-    copied = different.where("copies > 1").select("gram", "digest", F.lit(0).alias("start"), (F.col("one.windows") + LEAST - 1).alias("end"))
-
-    parts = neighbours.unionByName(counted).unionByName(copied)
-    parts = parts.groupBy("gram", "digest").agg(F.collect_list(F.struct("start", "end")).alias("parts"))
+    parts = few.select("gram", "digest", "text").mapInArrow(sort_stretches, FOUND)
+    copied = different.where("copies > 1")
+    parts = parts.unionByName(copied.select("gram", "digest", F.lit(0).alias("start"), (F.col("one.windows") + LEAST - 1).alias("end")))
+    many = pieces.where(F.col("size") > TOGETHER)
+    if not many.isEmpty():
+        again = repeated_parts(many.select(F.struct("gram", "digest").alias("id"), "text", "copies"), deal + 1)
+        parts = parts.unionByName(again.select("id.gram", "id.digest", "start", "end"))
+    parts = parts.groupBy("gram", "digest").agg(F.collect_set(F.struct("start", "end")).alias("parts"))
     shared = listed.where("mixed").join(parts, ["gram", "digest"]).select("id", "at", F.inline("parts"))
     return whole.unionByName(shared.select("id", (F.col("at") + F.col("start")).alias("start"), (F.col("at") + F.col("end")).alias("end")))
 
@@ -254,7 +240,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     """
     name = F.concat_ws(":", F.coalesce(F.col(doc_id).cast("string"), F.lit("-")), F.coalesce(F.col(text), F.lit("")))
     rows = docs.select(F.struct("*").alias("row"), F.unhex(F.md5(name)).alias("id"), F.col(text).alias("text"))
-    parts = repeated_parts(rows.where(F.octet_length("text") >= LEAST).select("id", "text"))
+    parts = repeated_parts(rows.where(F.octet_length("text") >= LEAST).select("id", "text", F.lit(1).cast("long").alias("copies")))
     parts = parts.groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("parts"))
     made = F.arrow_udf(without_repeats, "kept binary, removed long, spans long")("text", "parts")
     found = rows.join(parts, "id", "left").select("row", made.alias("made"))
