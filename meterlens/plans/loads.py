@@ -3,10 +3,14 @@ for rows whose date cannot be parsed."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlens.functions.dates import parse_dmy_date, parse_iso_date
+from meterlens.schemas import TABLE_SCHEMAS
+from meterlens.sources.csv_files import load_csv
 from meterlens.sources.storage import output_path, write_parquet
 from meterlens.sources.tables import read_csv_inferred, read_table
 
@@ -36,6 +40,47 @@ def typed_client_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     return write_parquet(good, output_path(spark, "tables", "typed_clients"))
 
 
+#: The CSV tables of a billing delivery, each with its date column and how dates are written there.
+BILLING_FILES = {
+    "client_train": {"creation_date": parse_dmy_date},
+    "client_test": {"creation_date": parse_dmy_date},
+    "invoice_train": {"invoice_date": parse_iso_date},
+    "invoice_test": {"invoice_date": parse_iso_date},
+}
+
+
+def csv_billing_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the billing tables from ``<folder>/<table>`` as CSV with declared types, and report on every column.
+
+    Writes each table's readable rows as Parquet and the others, as text, to its quarantine. The
+    report has the row counts of both, and for each column its type and exact counts of its non-null and distinct values.
+    """
+    reports = []
+    for name, dates in BILLING_FILES.items():
+        good, bad = load_csv(spark, f"{folder}/{name}", TABLE_SCHEMAS[name], dates)
+        good = write_parquet(good, output_path(spark, "tables", f"loaded_{name}"))
+        quarantined = write_parquet(bad, output_path(spark, "quarantine", f"loaded_{name}")).count()
+        reports.append(column_report(good, name, quarantined))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def column_report(table: DataFrame, name: str, quarantined: int) -> DataFrame:
+    """One row for each column of a loaded table."""
+    counts = table.agg(
+        F.count("*").alias("loaded"),
+        *(F.struct(F.count(c).alias("non_null"), F.count_distinct(c).alias("distinct_values")).alias(c) for c in table.columns),
+    )
+    columns = [
+        F.struct(F.lit(c).alias("column_name"), F.lit(kind).alias("column_type"), f"{c}.non_null", f"{c}.distinct_values")
+        for c, kind in table.dtypes
+    ]
+    long = counts.select("loaded", F.explode(F.array(*columns)).alias("c"))
+    return long.select(
+        F.lit(name).alias("table_name"), "c.column_name", "c.column_type", "loaded",
+        F.lit(quarantined).cast("bigint").alias("quarantined"), "c.non_null", "c.distinct_values",
+    )
+
+
 def inferred_load(spark: SparkSession, clients_csv: str, invoices_csv: str) -> DataFrame:
     """Client register and its invoices read from CSV with inferred types, joined per invoice.
 

@@ -1,11 +1,10 @@
-"""Scans of the billing tables: declared-type Parquet and CSV reads, and inferred reads."""
+"""Scans of the billing tables: Parquet with declared types, and CSV with inferred ones."""
 
 from __future__ import annotations
 
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from meterlens.schemas import TABLE_SCHEMAS
 
@@ -25,23 +24,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(base_dir, name))
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV file with a header, binding the declared types by column name.
-
-    Every column is read as text and then cast by name, because a schema given
-    to the CSV reader binds by position.
-    """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    present = set(raw.columns)
-    return raw.select(
-        [
-            (raw[f.name].cast(f.dataType) if f.name in present else raw[f.name]).alias(f.name)
-            for f in schema.fields
-            if f.name in present
-        ]
-    )
-
-
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV file letting the reader infer types from the whole file."""
     return spark.read.option("header", True).option("inferSchema", True).csv(path)

@@ -97,22 +97,6 @@ def test_exact_quantiles_bracket_path_with_heavy_ties(spark):
             assert got[g][f"q{i}"] == pytest.approx(np.quantile(vals, p)), (g, p)
 
 
-def test_csv_scans_bind_types_by_name(spark, tmp_path):
-    from meterlens.schemas import CLIENT_TRAIN
-    from meterlens.sources.tables import read_csv_inferred, read_csv_typed
-
-    path = str(tmp_path / "clients.csv")
-    # Invented register rows, columns in a different order than the schema.
-    with open(path, "w") as fh:
-        fh.write("target,client_id,region,disrict,client_catg,creation_date\n1,c1,101,60,11,31/12/1994\n0,c2,,69,51,01/01/2005\n")
-    typed = read_csv_typed(spark, path, CLIENT_TRAIN)
-    assert dict(typed.dtypes) == {"client_id": "string", "disrict": "string", "client_catg": "string",
-                                  "region": "string", "creation_date": "string", "target": "int"}
-    assert typed.filter("client_id = 'c2'").first().region is None
-    inferred = read_csv_inferred(spark, path)
-    assert dict(inferred.dtypes)["disrict"] == "int"
-
-
 def test_nearest_vectors_exact_on_dense_cluster(spark):
     from meterlens.operators.smote import nearest_vectors
 
