@@ -14,6 +14,7 @@ import random
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterlens.operators import metrics
+from meterlens.operators import forests, metrics
 
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType, T.BooleanType)
 
@@ -227,13 +228,21 @@ def random_candidates(space: dict[str, list], n_iter: int, seed: int) -> list[di
     return out
 
 
+class Fold(NamedTuple):
+    """Prepared training and validation rows of one fold, and the number of training rows."""
+
+    train: DataFrame
+    valid: DataFrame
+    rows: int
+
+
 @contextmanager
 def prepared_folds(
     data: DataFrame,
     preprocess: Callable[[DataFrame], Pipeline],
     prepare_train: Callable[[DataFrame], DataFrame] | None = None,
     fold_col: str = "fold",
-) -> Iterator[dict[int, tuple[DataFrame, DataFrame]]]:
+) -> Iterator[dict[int, Fold]]:
     """Training and validation rows of each fold, cached while in use.
 
     Each fold's training rows go through ``prepare_train`` (resampling, weights)
@@ -252,7 +261,8 @@ def prepared_folds(
             train = data.filter(F.col(fold_col) != k)
             train = kept(prepare_train(train) if prepare_train else train)
             fitted = preprocess(train).fit(train)
-            folds[k] = kept(fitted.transform(train)), kept(fitted.transform(data.filter(F.col(fold_col) == k)))
+            valid = kept(fitted.transform(data.filter(F.col(fold_col) == k)))
+            folds[k] = Fold(kept(fitted.transform(train)), valid, train.count())
         yield folds
     finally:
         for df in cached:
@@ -281,8 +291,7 @@ def search_rounds(
 
         def losses(job):
             params, k = job
-            train, valid = folds[k]
-            return estimator(params).fit(train).evaluateEachIteration(valid)
+            return estimator(params).fit(folds[k].train).evaluateEachIteration(folds[k].valid)
 
         found = _run_fits(data, losses, [(p, k) for p in candidates for k in folds])
         per_candidate = [found[i : i + len(folds)] for i in range(0, len(found), len(folds))]
@@ -298,30 +307,57 @@ def search_rounds(
 def cross_validate(
     data: DataFrame,
     preprocess: Callable[[DataFrame], Pipeline],
-    estimator: Callable[[dict, DataFrame], object],
+    estimator: Callable[[dict, int], object],
     candidates: list[dict],
     prepare_train: Callable[[DataFrame], DataFrame] | None = None,
     parallelism: int | None = None,
 ) -> list[dict]:
-    """Mean and population deviation of fraud-class F1 over the folds, per candidate."""
+    """Mean and population deviation of fraud-class F1 over the folds, per candidate.
+
+    ``estimator`` gets a candidate and the number of training rows.
+    """
     with prepared_folds(data, preprocess, prepare_train) as folds:
 
         def run(job):
             params, k = job
-            train, valid = folds[k]
-            pred = score(estimator(params, train).fit(train), valid)
-            return params_text(params), fraud_f1(pred)
+            return fraud_f1(score(estimator(params, folds[k].rows).fit(folds[k].train), folds[k].valid))
 
         scores = _run_fits(data, run, [(p, k) for p in candidates for k in folds], parallelism)
-    per: dict[str, list[float]] = {}
-    for key, f1 in scores:
-        per.setdefault(key, []).append(f1)
+        return ranked(candidates, [scores[i : i + len(folds)] for i in range(0, len(scores), len(folds))])
+
+
+def search_forests(
+    data: DataFrame,
+    preprocess: Callable[[DataFrame], Pipeline],
+    candidates: list[dict],
+    prepare_train: Callable[[DataFrame], DataFrame] | None = None,
+    seed: int = 42,
+) -> list[dict]:
+    """As ``cross_validate`` for forests, with one fit per fold for all candidates that differ in ``trees`` and ``depth`` only."""
+    shared: dict[str, list[int]] = {}
+    for i, params in enumerate(candidates):
+        shared.setdefault(params_text({k: v for k, v in params.items() if k not in ("trees", "depth")}), []).append(i)
+    with prepared_folds(data, preprocess, prepare_train) as folds:
+
+        def run(job):
+            members, k = job
+            own = [candidates[i] for i in members]
+            largest = {**own[0], "trees": max(p["trees"] for p in own), "depth": max(p["depth"] for p in own)}
+            model = forest(largest, weighted=True, seed=seed).fit(folds[k].train)
+            scored = forests.score_sizes(model, folds[k].valid, [(p["trees"], p["depth"]) for p in own])
+            return dict(zip(members, forests.fraud_f1_by_size(scored, len(own))))
+
+        found = _run_fits(data, run, [(members, k) for members in shared.values() for k in folds])
+    return ranked(candidates, [[f1[i] for f1 in found if i in f1] for i in range(len(candidates))])
+
+
+def ranked(candidates: list[dict], scores: list[list[float]]) -> list[dict]:
+    """Search results from each candidate's scores over the folds."""
     results = []
-    for p in candidates:
-        vals = per[params_text(p)]
-        mean = sum(vals) / len(vals)
-        std = math.sqrt(sum((v - mean) ** 2 for v in vals) / len(vals))
-        results.append({"params": params_text(p), "fold_f1_mean": mean, "fold_f1_std": std, "candidate": p})
+    for params, own in zip(candidates, scores):
+        mean = sum(own) / len(own)
+        std = math.sqrt(sum((v - mean) ** 2 for v in own) / len(own))
+        results.append({"params": params_text(params), "fold_f1_mean": mean, "fold_f1_std": std, "candidate": params})
     for r in results:
         r["rank"] = _rank(r["fold_f1_mean"], results)
     return results

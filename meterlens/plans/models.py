@@ -29,14 +29,18 @@ KEY = "client_id"
 NON_FEATURES = [KEY, "target", "label", "split", "fold", "weight", "copy"]
 # Client code columns written with digits; unencoded models read them as numbers.
 DIGIT_CODES = ["disrict", "client_catg", "region", "tarif_type", "counter_code"]
-# Logistic regression: both penalties at ten inverse strengths, half a decade apart.
-LOGISTIC_GRID = {"penalty": ["l1", "l2"], "C": [round(10 ** (k / 2 - 3), 5) for k in range(10)]}
-# Small and shallow to large and deep forests, so that tables of any size find a fitting one.
+# Logistic grid search: every penalty, inverse strength and class weighting.
+LOGISTIC_GRID = {"penalty": ["l1", "l2"], "C": [0.01, 0.1, 1, 10, 100], "class_weight": ["none", "balanced"]}
+# The tuned logistic model: also a mix of both penalties.
+PENALTY_GRID = {"penalty": ["l1", "l2", "elasticnet"], "C": [0.001, 0.01, 0.1, 1, 10]}
+# One fit serves all numbers of trees and all depths, so these have many values and the rest have
+# two. Counts double, since the gain of further trees halves; depths go from a few rules to leaves
+# of single clients.
 FOREST_SPACE = {
-    "trees": [10, 25, 50, 75, 100, 150, 200],
-    "depth": list(range(3, 21)),
-    "leaf": [1, 2, 5, 10, 16],
-    "feature_share": ["sqrt", "0.4", "0.6", "0.75", "0.9"],
+    "trees": [20, 40, 80, 160],
+    "depth": [4, 5, 6, 7, 8, 9, 10, 11, 12],
+    "leaf": [2, 10],
+    "feature_share": ["sqrt", "0.5"],
     "bootstrap": [True, False],
 }
 # Base forest before tuning.
@@ -111,36 +115,47 @@ def _predictions(model: PipelineModel, df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- searches
 
 
-def _logistic_search(data: DataFrame, numeric_codes: bool = False, grid: dict | None = None):
+def _best(results: list[dict]) -> dict:
+    return min(results, key=lambda r: (r["rank"], r["params"]))["candidate"]
+
+
+def _refit(train: DataFrame, preprocess, estimator) -> PipelineModel:
+    """Fit preprocessing and ``estimator(rows)`` on all of ``train``."""
+    full = ml.sized_for_training(train.cache())
+    try:
+        return Pipeline(stages=preprocess(full).getStages() + [estimator(full.count())]).fit(full)
+    finally:
+        train.unpersist()
+
+
+def _logistic_search(data: DataFrame, grid: dict, resample: bool = True) -> tuple[list[dict], PipelineModel]:
+    """Search results over ``grid`` and the best candidate's model, refitted on the training split.
+
+    Candidates with ``class_weight`` balanced weigh each class alike. With ``resample``, fraud rows are
+    drawn again until both classes are equal, in training rows only.
+    """
     train = data.filter(F.col("split") == "train")
-    numeric, text = _columns(train, numeric_codes)
+    numeric, text = _columns(train, numeric_codes=False)
     folded = checkpoint(sampling.stratified_folds(train, 5, SEED, [KEY]))
 
     def prepare(df: DataFrame) -> DataFrame:
-        return ml.class_weight_column(_oversampled(df), balanced=True)
+        return ml.class_weight_column(_oversampled(df) if resample else df, balanced=True)
 
     def preprocess(fold_train: DataFrame) -> Pipeline:
         return Pipeline(stages=_prep_stages(fold_train, numeric, text, "onehot"))
 
-    sizes: list[tuple[DataFrame, int]] = []
+    def estimator(params: dict, rows: int):
+        return ml.logistic(params, rows, weighted=params.get("class_weight") == "balanced")
 
-    def estimator(params: dict, fold_train: DataFrame):
-        if not sizes or sizes[-1][0] is not fold_train:
-            sizes.append((fold_train, fold_train.count()))
-        return ml.logistic(params, sizes[-1][1], weighted=params.get("class_weight") == "balanced")
+    results = ml.cross_validate(folded, preprocess, estimator, ml.grid(grid), prepare)
+    return results, _refit(prepare(train), preprocess, lambda rows: estimator(_best(results), rows))
 
-    results = ml.cross_validate(folded, preprocess, estimator, ml.grid(grid or LOGISTIC_GRID), prepare)
-    best = min(results, key=lambda r: (r["rank"], r["params"]))["candidate"]
-    full = ml.sized_for_training(prepare(train).cache())
-    model = Pipeline(stages=preprocess(full).getStages() + [estimator(best, full)]).fit(full)
-    return results, model, full
 
-
-def _forest_search(data: DataFrame, n_iter: int = 50, space: dict | None = None, base: dict | None = None):
+def _forest_search(data: DataFrame, n_iter: int = 50, space: dict | None = None) -> tuple[list[dict], PipelineModel]:
+    """Search results of ``n_iter`` random forests and the best one's model, refitted on the training split."""
     train = data.filter(F.col("split") == "train")
     numeric, text = _columns(train, numeric_codes=True)
     folded = checkpoint(sampling.stratified_folds(train, 5, SEED, [KEY]))
-    defaults = dict(base or FOREST_BASE)
 
     def prepare(df: DataFrame) -> DataFrame:
         return ml.class_weight_column(_oversampled(df), balanced=True)
@@ -148,18 +163,9 @@ def _forest_search(data: DataFrame, n_iter: int = 50, space: dict | None = None,
     def preprocess(fold_train: DataFrame) -> Pipeline:
         return Pipeline(stages=_prep_stages(fold_train, numeric, text, "index"))
 
-    def estimator(params: dict, fold_train: DataFrame):
-        merged = {**defaults, **params}
-        share = merged["feature_share"]
-        merged["feature_share"] = share if share in ("sqrt", "all", "log2", "onethird") else str(float(share))
-        return ml.forest(merged, weighted=True, seed=SEED)
-
-    candidates = ml.random_candidates(space or FOREST_SPACE, n_iter, SEED)
-    results = ml.cross_validate(folded, preprocess, estimator, candidates, prepare)
-    best = min(results, key=lambda r: (r["rank"], r["params"]))["candidate"]
-    full = ml.sized_for_training(prepare(train).cache())
-    model = Pipeline(stages=preprocess(full).getStages() + [estimator(best, full)]).fit(full)
-    return results, model, full
+    candidates = [{**FOREST_BASE, **p} for p in ml.random_candidates(space or FOREST_SPACE, n_iter, SEED)]
+    results = ml.search_forests(folded, preprocess, candidates, prepare, SEED)
+    return results, _refit(prepare(train), preprocess, lambda rows: ml.forest(_best(results), weighted=True, seed=SEED))
 
 
 def _search_table(spark: SparkSession, results: list[dict]) -> DataFrame:
@@ -173,7 +179,7 @@ def _search_table(spark: SparkSession, results: list[dict]) -> DataFrame:
 def fraud_logistic_regression(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tuned logistic regression on the mean profile; hold-out predictions."""
     data = _split(_profile(spark, sf_dir, "mean"))
-    _, model, full = _logistic_search(data)
+    _, model = _logistic_search(data, PENALTY_GRID)
     _save(model, spark, "fraud_logistic_regression")
     test = data.filter(F.col("split") == "test")
     _report(spark, "fraud_logistic_regression", {"train": ml.score(model, data.filter(F.col("split") == "train")), "test": ml.score(model, test)})
@@ -183,7 +189,7 @@ def fraud_logistic_regression(spark: SparkSession, sf_dir: str) -> DataFrame:
 def grid_search_fraud_f1(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every logistic grid combination ranked by mean fraud-class F1 over five folds."""
     data = _split(_profile(spark, sf_dir, "mean"))
-    results, model, _ = _logistic_search(data)
+    results, model = _logistic_search(data, LOGISTIC_GRID, resample=False)
     _save(model, spark, "grid_search_fraud_f1")
     return _search_table(spark, results)
 
@@ -191,7 +197,7 @@ def grid_search_fraud_f1(spark: SparkSession, sf_dir: str) -> DataFrame:
 def fraud_random_forest(spark: SparkSession, sf_dir: str, n_iter: int = 50) -> DataFrame:
     """Random forest on the unencoded mean profile, tuned by seeded random search."""
     data = _split(_profile(spark, sf_dir, "mean"))
-    _, model, full = _forest_search(data, n_iter)
+    _, model = _forest_search(data, n_iter)
     _save(model, spark, "fraud_random_forest")
     model.write().overwrite().save(_forest_path(spark, sf_dir))
     test = data.filter(F.col("split") == "test")
@@ -208,13 +214,17 @@ def fraud_random_forest(spark: SparkSession, sf_dir: str, n_iter: int = 50) -> D
 def random_search_fraud_f1(spark: SparkSession, sf_dir: str, n_iter: int = 50) -> DataFrame:
     """Seeded random forest candidates ranked by mean fraud-class F1 over five folds."""
     data = _split(_profile(spark, sf_dir, "mean"))
-    results, model, _ = _forest_search(data, n_iter)
+    results, model = _forest_search(data, n_iter)
     _save(model, spark, "random_search_fraud_f1")
     return _search_table(spark, results)
 
 
 def _forest_path(spark: SparkSession, sf_dir: str) -> str:
-    return output_path(spark, "models", "fraud_random_forest", folder_key(sf_dir))
+    """Where the forest for the current rows of the table folder is saved."""
+    found = []
+    for table in features.billing_tables(spark, sf_dir):
+        found += table.agg(F.count("*"), F.bit_xor(F.xxhash64("*")), F.sum(F.xxhash64("*") % 1000)).first()
+    return output_path(spark, "models", "fraud_random_forest", folder_key(sf_dir), folder_key(str(found)))
 
 
 def forest_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -418,7 +428,7 @@ def fraud_experiment(spark: SparkSession, sf_dir: str, tiers: str = "mean") -> D
     fraud-class metrics of train and hold-out against the flag-everyone baseline."""
     data = _split(_profile(spark, sf_dir, tiers))
     grid = {"penalty": ["l1", "l2"], "C": [0.1, 1, 10], "class_weight": ["none"]}
-    _, model, _ = _logistic_search(data, grid=grid)
+    _, model = _logistic_search(data, grid)
     _save(model, spark, "fraud_experiment")
     parts = []
     for split in ("train", "test"):

@@ -1,8 +1,10 @@
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
+from meterlens.operators import forests
 from meterlens.operators import modeling as ml
 from meterlens.operators.isolation import fit_isolation_forest, flag_top_share, score_isolation_forest
 from meterlens.operators.sampling import stratified_folds
@@ -103,3 +105,31 @@ def test_isolation_forest_ranks_planted_outliers_first(spark):
 def test_forest_search_reaches_beyond_the_base_forest():
     for name in ("trees", "depth", "leaf"):
         assert min(models.FOREST_SPACE[name]) < models.FOREST_BASE[name] < max(models.FOREST_SPACE[name])
+
+
+def test_smaller_forests_score_as_spark_scores_them(spark):
+    df = spark.range(600).select("id", F.rand(1).alias("a"), F.rand(2).alias("b"), F.rand(3).alias("c"))
+    df = df.withColumn("target", (F.col("a") * F.col("b") + F.rand(4) / 3 > 0.5).cast("int")).withColumn("label", F.col("target").cast("double"))
+    df = VectorAssembler(inputCols=["a", "b", "c"], outputCol="features").transform(df).withColumn("weight", F.lit(1.0)).cache()
+    model = ml.forest({"trees": 12, "depth": 6, "leaf": 3}, weighted=True).fit(df)
+    rows = forests.score_sizes(model, df, [(12, 6), (1, 6), (5, 6), (12, 0)])
+    rows = ml.score(model, rows).orderBy("id").collect()
+    alone = [t.transform(df).orderBy("id").select("probability").collect() for t in model.trees]
+    for k, row in enumerate(rows):
+        votes = [float(tree[k].probability[1]) for tree in alone]
+        assert row.probabilities[0] == pytest.approx(row.probability)
+        assert row.probabilities[1] == pytest.approx(votes[0])
+        assert row.probabilities[2] == pytest.approx(sum(votes[:5]) / 5)
+    # Trees without any split all vote alike, for their draw's share of the class.
+    assert len({round(r.probabilities[3], 9) for r in rows}) == 1
+    hits = sum(r.target == 1 and r.probabilities[2] >= 0.5 for r in rows)
+    flagged = sum(r.probabilities[2] >= 0.5 for r in rows)
+    f1 = forests.fraud_f1_by_size(forests.score_sizes(model, df, [(12, 6), (5, 6)]), 2)
+    assert f1[1] == pytest.approx(2 * hits / (flagged + sum(r.target for r in rows)))
+
+
+def test_grid_search_tries_each_combination():
+    tried = ml.grid(models.LOGISTIC_GRID)
+    assert len({ml.params_text(p) for p in tried}) == 20
+    assert {p["class_weight"] for p in tried} == {"none", "balanced"} and {p["C"] for p in tried} == {0.01, 0.1, 1, 10, 100}
+    assert {p["penalty"] for p in ml.grid(models.PENALTY_GRID)} == {"l1", "l2", "elasticnet"}
