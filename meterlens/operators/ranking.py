@@ -98,6 +98,24 @@ def running_totals_from_top(
     )
 
 
+def running_totals(df: DataFrame, groups: list[str], value: str, measures: list[str], buckets: int = 64) -> DataFrame:
+    """Add ``upto_<measure>``: the sums over the rows of the same group whose ``value`` is at most each row's.
+
+    ``df`` must hold one row per group and distinct ``value``, neither NULL. Each group's values are
+    cut into ranges that are summed on their own, so a long group is spread over many tasks.
+    """
+    shares = [i / buckets for i in range(1, buckets)]
+    cuts = df.groupBy(*groups).agg(F.percentile_approx(value, shares, 10000).alias("_cuts"))
+    ranged = df.join(cuts, groups).withColumn("_b", F.size(F.filter("_cuts", lambda cut: cut < F.col(value)))).drop("_cuts")
+    totals = ranged.groupBy(*groups, "_b").agg(*[F.sum(m).alias(f"_t_{m}") for m in measures])
+    below = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*groups, "_b", *[F.coalesce(F.sum(f"_t_{m}").over(below), F.lit(0)).alias(f"_o_{m}") for m in measures])
+    within = Window.partitionBy(*groups, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = ranged.withColumns({f"_w_{m}": F.sum(m).over(within) for m in measures}).join(offsets, [*groups, "_b"])
+    summed = summed.withColumns({f"upto_{m}": F.col(f"_o_{m}") + F.col(f"_w_{m}") for m in measures})
+    return summed.drop("_b", *[f"_o_{m}" for m in measures], *[f"_w_{m}" for m in measures])
+
+
 def largest_remainder_quotas(sizes: dict, share: float, total: int) -> dict:
     """Split ``total`` over groups in proportion to ``sizes`` (by ``share``) so each
     group gets the floor or ceiling of ``share * size``."""
