@@ -37,6 +37,8 @@ HEAD_WORDS = 4096
 TAILS = 1024
 STRETCH = 128
 SAMPLE_TEXTS = 1500
+#: Characters that a text of this first sample has at most. Training itself reads all texts whole.
+SAMPLE_CHARS = 20_000
 SAMPLE_ROUNDS = 12
 CORPUS_ROUNDS = 2
 ANSWERS = pa.schema([*PARTS, ("word", pa.int64()), ("uses", pa.int64()), ("words", pa.int64())])
@@ -214,7 +216,7 @@ def train(texts: DataFrame, key: str, text: str, words: Vocabulary) -> HiddenMar
     """
     model = HiddenMarkovModel(words.symbol_counts)
     shape = model.emit.shape
-    sample = sampled(texts.where(F.length(text) < 20_000).select(F.col(key).alias("key"), F.col(text).alias("text")), "key", SAMPLE_TEXTS)
+    sample = sampled(texts.where(F.length(text) < SAMPLE_CHARS).select(F.col(key).alias("key"), F.col(text).alias("text")), "key", SAMPLE_TEXTS)
     sample = sample.orderBy("key", "text").select("text")
     parts = [sequences(pa.array([r[0] for r in sample.collect()], pa.string()))]
     for _ in range(SAMPLE_ROUNDS if len(parts[0][0]) else 0):

@@ -38,6 +38,8 @@ EDGES = "\"'.,;:!?()[]{}<>="
 BUCKETS = 1 << 13
 #: Texts with a digit or ``@`` that the field learns from.
 TRAINING_TEXTS = 10_000
+#: Places with such a character that each of these texts gives, from its beginning.
+TRAINING_PLACES = 20
 ROUNDS = 8
 SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("by_pattern", pa.bool_())]))
 SPANS_DDL = "array<struct<kind:string,start:long,end:long,by_pattern:boolean>>"
@@ -73,7 +75,7 @@ def pattern_spans(text: str) -> list[Span]:
     """What the four patterns find, sorted by start and kind."""
     spans = [Span(a, 0, b, True) for a, b in emails(text)]
     for m in IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        if all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or "0") <= 255 for part in m[0].split(".")):
             spans.append(Span(m.start(), 1, m.end(), True))
     for m in CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
@@ -223,7 +225,7 @@ def train(docs: DataFrame, key: str = "doc_id", text: str = "text", texts: int =
     """
     near = F.regexp_extract_all(F.col(text), F.lit(r"(?s).{0,200}[0-9@].{0,200}"), F.lit(0))
     told = docs.where(F.col(text).rlike("[0-9@]")).select(F.col(key).alias("key"), F.col(text))
-    rows = sampled(told, "key", texts).select("key", F.slice(near, 1, 20).alias("near")).collect()
+    rows = sampled(told, "key", texts).select("key", F.slice(near, 1, TRAINING_PLACES).alias("near")).collect()
     # Sorted here: a sort in Spark would search the texts a second time to choose its ranges.
     rows.sort(key=lambda r: (r.key is not None, r.key, r.near))
     parts = pa.array([p for r in rows for p in r.near], pa.string())

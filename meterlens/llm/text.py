@@ -13,6 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 SLICE_BYTES = 2 << 20
 #: Bytes whose running hashes are held at a time.
 HASH_BYTES = 1 << 16
+#: From this length on, spans are hashed one by one: patterned ones could share a running hash.
+LONG_SPAN = 512
 BASE = 0x9E3779B97F4A7C15
 
 
@@ -104,7 +107,10 @@ BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64))
 
 def span_hashes(content: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of bytes, equal for equal bytes anywhere."""
-    return prefix_hashes(content, starts, ends, [ends])[0]
+    hashes = prefix_hashes(content, starts, ends, [ends])[0]
+    for k in np.flatnonzero(ends - starts >= LONG_SPAN):
+        hashes[k] = xxhash.xxh64_intdigest(content[starts[k] : ends[k]].tobytes())
+    return hashes
 
 
 def prefix_hashes(content: np.ndarray, starts: np.ndarray, ends: np.ndarray, stops: list[np.ndarray]) -> np.ndarray:

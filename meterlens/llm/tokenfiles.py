@@ -31,7 +31,7 @@ from meterlens.sources.storage import write_parquet
 
 SHARD_BYTES = 64 << 20
 #: Words whose ids a task remembers; then it starts anew.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 150_000
 SEEK_FRAME, SEEK_FOOTER, CHECKSUMS = 0x184D2A5E, 0x8F92EAB1, 0x80
 ENTRY = np.dtype([("packed", "<u4"), ("plain", "<u4"), ("checksum", "<u4")])
 NOT_SPACE = ~byte_set((0x09, 0x0D), (0x20, 0x20))
@@ -120,6 +120,8 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, doc_
                 columns = [batch.column("id").slice(done, len(part)), [len(f) for f in frames], frames, [len(p) for p in plain], [checksum(p) for p in plain]]
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, FRAMES)], schema=FRAMES)
                 done += len(part)
+        # The worker lives on and writes the files next.
+        encoder(tokenizer).forget()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batch = next(batches, None)

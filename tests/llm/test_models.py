@@ -95,3 +95,9 @@ def test_a_number_that_returns_without_its_sign_is_found():
     field = privacy.SkipChainField().fit([tokens])
     spans = field.find(pa.array(["call +49777555010 soon, then 49777555010 again"]))[0].as_py()
     assert [(s["kind"], s["by_pattern"]) for s in spans] == [("phone", True), ("phone", False)]
+
+
+def test_very_long_numbers_are_no_addresses():
+    # Invented text: Python refuses to read so many digits as one number.
+    assert [(s.start, s.end) for s in privacy.pattern_spans("0" * 5000 + ".1.1.1") if s.kind == 1] == [(0, 5006)]
+    assert [s for s in privacy.pattern_spans("9" * 5000 + ".1.1.1") if s.kind == 1] == []

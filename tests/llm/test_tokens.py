@@ -2,10 +2,12 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from meterlens.llm import bpe, tokenfiles
+from meterlens.llm.text import span_hashes, text_bytes
 
 PIECES = ["a", "b", "s", "t", "re", "ll", "'", "'", " ", " ", "\n", "\t", "é", "1", "²", "!", "漢", "🙂", "\x00", "\xa0", "<|endoftext|>", "_", "Σ"]
 
@@ -54,3 +56,13 @@ def test_a_damaged_frame_is_noticed(spark, tmp_path):
     file.write_bytes(data)
     with pytest.raises(Exception, match="damaged"):
         tokenfiles.read_tokens(spark, str(tmp_path)).collect()
+
+
+def test_patterned_long_words_have_hashes_of_their_own():
+    # Each step appends the word with its letters swapped; sums of powers can't tell the two apart.
+    one, other = "a", "b"
+    for _ in range(12):
+        one, other = one + other, other + one
+    content, bounds = text_bytes(pa.array([one, other, one]))
+    first, second, again = span_hashes(content, bounds[:-1], bounds[1:])
+    assert first == again != second
