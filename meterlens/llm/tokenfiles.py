@@ -31,7 +31,7 @@ from meterlens.sources.storage import write_parquet
 
 SHARD_BYTES = 64 << 20
 #: Words whose ids a task remembers; then it starts anew.
-CACHED_WORDS = 150_000
+CACHED_WORDS = 500_000
 SEEK_FRAME, SEEK_FOOTER, CHECKSUMS = 0x184D2A5E, 0x8F92EAB1, 0x80
 ENTRY = np.dtype([("packed", "<u4"), ("plain", "<u4"), ("checksum", "<u4")])
 NOT_SPACE = ~byte_set((0x09, 0x0D), (0x20, 0x20))
@@ -59,9 +59,17 @@ class CachedEncoder:
             raise ValueError("this tokenizer's ids depend on the white space between words")
 
     def forget(self) -> None:
-        self.known: dict[int, int] = {}
+        # Hashes in ascending order, with the number of each one's word.
+        self.known, self.words = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each hash is, or belongs, among the known ones, and whether it is there."""
+        at = np.searchsorted(self.known, hashes)
+        there = at < len(self.known)
+        there[there] = self.known[at[there]] == hashes[there]
+        return at, there
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and where each text's begin, with the end as last entry."""
         if len(self.known) >= CACHED_WORDS:
@@ -76,14 +84,18 @@ class CachedEncoder:
                 breaks = breaks[(breaks <= i) | (breaks >= i + len(token))]
         starts, ends = np.sort(np.append(starts, breaks)), np.sort(np.append(ends, breaks))
         codes, first = distinct_spans(content, starts, ends)
-        hashes = span_hashes(content, starts[first], ends[first]).tolist()
-        new = np.array([k for k, h in enumerate(hashes) if h not in self.known], np.int64)
+        hashes = span_hashes(content, starts[first], ends[first])
+        at, there = self.find(hashes)
+        new = np.flatnonzero(~there)
         if len(new):
             found = encode_words(self.tokenizer, cut(content, starts[first[new]], ends[first[new]]))
-            self.known.update(zip((hashes[k] for k in new), range(len(self.ends) - 1, len(self.ends) - 1 + len(new))))
+            order = np.argsort(hashes[new])
+            self.words = np.insert(self.words, at[new][order], (len(self.ends) - 1 + np.arange(len(new)))[order])
+            self.known = np.insert(self.known, at[new][order], hashes[new][order])
             self.ids = np.concatenate([self.ids, *found])
             self.ends = np.append(self.ends, self.ends[-1] + np.cumsum([len(f) for f in found]))
-        word = np.fromiter((self.known[h] for h in hashes), np.int64, len(hashes))[codes]
+            at, _ = self.find(hashes)
+        word = self.words[at][codes]
         lengths = self.ends[word + 1] - self.ends[word]
         total = np.append(0, np.cumsum(lengths))
         return self.ids[ragged(self.ends[word], lengths)], total[np.searchsorted(starts, bounds)]
