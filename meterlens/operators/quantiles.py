@@ -1,103 +1,57 @@
-"""Exact quantiles with bounded memory.
+"""Exact quantiles from counts, with no group or value range gathered in one buffer.
 
-Spark's exact ``percentile`` keeps every distinct value of a group in one
-buffer, so one heavy group (a bulk account, a continuous column of a huge
-table) ends up in one task's memory. Here an approximate quantile sketch,
-which is mergeable and of fixed size, brackets each wanted rank; only the
-values inside the bracket are ranked exactly, and the count of values below
-the bracket turns their local position into the global rank.
+Values are counted by group and value, so ties cost one row. The counts are added up by range
+first: a range holds the numbers with the same sign and the same leading bits, and a group has few
+of them. This shows in which ranges the wanted ranks lie, and only there single values are looked
+at. Groups of any size take the same way.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlens.sources.storage import checkpoint
 
-# Relative rank accuracy of the bracketing sketch.
-SKETCH_ACCURACY = 10000
-# Groups up to this many values are small enough for an exact in-memory percentile.
-SMALL_GROUP = 100_000
+#: Ranges between a number and its double.
+RANGES_PER_OCTAVE = 256
+#: Moves the logarithm of the smallest number above zero.
+SMALLEST = 1100
 
 
-def exact_quantiles(
-    df: DataFrame,
-    group_cols: list[str],
-    value_col: str,
-    probs: list[float],
-    accuracy: int = SKETCH_ACCURACY,
-    small_group: int = SMALL_GROUP,
-) -> DataFrame:
+def leading_part(value: Column) -> Column:
+    """The number of a value's range; it never falls as the value grows. Not a number is the greatest."""
+    size = F.floor((F.log2(F.abs(value)) + SMALLEST) * RANGES_PER_OCTAVE)
+    return F.when(F.isnan(value), F.lit((1 << 63) - 1)).when(value > 0, size).when(value < 0, -size).otherwise(F.lit(0))
+
+
+def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str, probs: list[float]) -> DataFrame:
     """Per group, ``q0..q{k-1}``: the ``probs`` quantiles of the non-NULL values with
     linear interpolation at position ``p * (n - 1)`` of the sorted values.
 
-    Groups of at most ``small_group`` values use Spark's exact percentile, whose
-    buffer is then bounded; larger groups are bracketed with a margin of
-    ``3 / accuracy`` of their size (at least 30 ranks with the defaults). Groups
-    without values get no row.
+    Group columns must not be NULL. Groups without values get no row.
     """
-    eps = 3.0 / accuracy
-    values = df.select(*group_cols, F.col(value_col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    bounds = [max(0.0, p - eps) for p in probs] + [min(1.0, p + eps) for p in probs]
-    k = len(probs)
-    stats = values.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", bounds, accuracy).alias("_b")
-    )
-    # Wanted ranks (0-based) around each position p * (n - 1).
-    stats = stats.select(
-        *group_cols, "_n",
-        *[F.col("_b")[i].alias(f"_lo{i}") for i in range(k)],
-        *[F.col("_b")[k + i].alias(f"_hi{i}") for i in range(k)],
-        *[F.floor(F.lit(p) * (F.col("_n") - 1)).alias(f"_r{i}") for i, p in enumerate(probs)],
-        *[(F.lit(p) * (F.col("_n") - 1) - F.floor(F.lit(p) * (F.col("_n") - 1))).alias(f"_f{i}") for i, p in enumerate(probs)],
-    )
-    # One row per group, read by three branches below: materialise it once.
-    stats = checkpoint(stats)
-    sizes = stats.agg(F.min("_n").alias("lo"), F.max("_n").alias("hi")).first()
-    joined = values.join(stats, group_cols, "inner")
-    small = (
-        joined.filter(F.col("_n") <= small_group)
-        .groupBy(*group_cols)
-        .agg(F.percentile("_v", probs).alias("_q"))
-        .select(*group_cols, *[F.col("_q")[i].alias(f"q{i}") for i in range(k)])
-    )
-    if sizes["hi"] is None or sizes["hi"] <= small_group:
-        return small
-    joined = joined.filter(F.col("_n") > small_group)
-    # One aggregation per large group: for each wanted rank, the count below the bracket,
-    # the counts equal to its two edges, and the sorted values strictly inside it. Values
-    # strictly inside lie within the sketch's rank error, so that list stays bounded even
-    # when one value repeats across a large share of the group.
-    aggs = [F.first("_n").alias("_n")]
-    for i in range(k):
-        lo, hi, v = F.col(f"_lo{i}"), F.col(f"_hi{i}"), F.col("_v")
-        aggs += [
-            F.first(lo).alias(f"_lo{i}"),
-            F.first(hi).alias(f"_hi{i}"),
-            F.first(f"_r{i}").alias(f"_r{i}"),
-            F.first(f"_f{i}").alias(f"_f{i}"),
-            F.count_if(v < lo).alias(f"_below{i}"),
-            F.count_if(v == lo).alias(f"_eqlo{i}"),
-            F.count_if(v == hi).alias(f"_eqhi{i}"),
-            F.sort_array(F.collect_list(F.when((v > lo) & (v < hi), v))).alias(f"_in{i}"),
-        ]
-    brackets = joined.groupBy(*group_cols).agg(*aggs)
-
-    def value_at(i: int, rank):
-        pos = rank - F.col(f"_below{i}")
-        inside = F.col(f"_in{i}")
-        return (
-            F.when(pos < F.col(f"_eqlo{i}"), F.col(f"_lo{i}"))
-            .when(pos - F.col(f"_eqlo{i}") < F.size(inside), F.element_at(inside, (pos - F.col(f"_eqlo{i}") + 1).cast("int")))
-            .otherwise(F.col(f"_hi{i}"))
-        )
-
+    values = df.select(*group_cols, F.col(value_col).cast("double").alias("_v")).where("_v is not null")
+    counts = checkpoint(values.groupBy(*group_cols, "_v").agg(F.count("*").alias("_n")).withColumn("_range", leading_part(F.col("_v"))))
+
+    group = Window.partitionBy(*group_cols)
+    upto = F.sum("_in").over(group.orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranges = counts.groupBy(*group_cols, "_range").agg(F.sum("_n").alias("_in"))
+    ranges = ranges.select(*group_cols, "_range", F.sum("_in").over(group).alias("_all"), (upto - F.col("_in")).alias("_before"), upto.alias("_upto"))
+
+    positions = [F.lit(p) * (F.col("_all") - 1) for p in probs]
+    ranks = [F.floor(p) for p in positions] + [F.ceil(p) for p in positions]
+    holds_one = F.exists(F.array(*ranks), lambda r: (F.col("_before") <= r) & (r < F.col("_upto")))
+    near = counts.join(ranges.where(holds_one).drop("_upto"), [*group_cols, "_range"])
+
+    within = Window.partitionBy(*group_cols, "_range").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = near.withColumn("_upto", F.col("_before") + F.sum("_n").over(within))
+    # The value at a rank is the smallest one up to which there are more values than the rank.
+    found = [F.min(F.when(F.col("_upto") > r, F.col("_v"))).alias(f"_r{i}") for i, r in enumerate(ranks)]
+    picked = placed.groupBy(*group_cols).agg(F.first("_all").alias("_all"), *found)
     quantiles = []
-    for i in range(k):
-        r = F.col(f"_r{i}")
-        v0 = value_at(i, r)
-        v1 = F.when(F.col(f"_f{i}") > 0, value_at(i, r + 1)).otherwise(v0)
-        quantiles.append((v0 + F.col(f"_f{i}") * (v1 - v0)).alias(f"q{i}"))
-    large = brackets.select(*group_cols, *quantiles)
-    return large if sizes["lo"] > small_group else small.unionByName(large)
+    for i, position in enumerate(positions):
+        low, high = F.col(f"_r{i}"), F.col(f"_r{i + len(probs)}")
+        between = low + (position - F.floor(position)) * (high - low)
+        quantiles.append(F.when(low == high, low).otherwise(between).alias(f"q{i}"))
+    return picked.select(*group_cols, *quantiles)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,15 +23,18 @@ def class_sizes(df: DataFrame, label: str = "target") -> dict:
 
 
 def sample_exact(df: DataFrame, n: int, seed: int, key: list[str]) -> DataFrame:
-    """Exactly ``min(n, rows)`` rows without replacement, the same for any partitioning."""
-    ranked = hash_ranks(df, key, seed)
-    return ranked.filter(F.col("_rank") < n).drop("_rank")
+    """Exactly ``min(n, rows)`` rows without replacement, the same for any partitioning.
+
+    These are the first ``n`` in the order of a seeded hash, so each task passes on ``n`` rows at most.
+    """
+    return df.withColumn("_h", seeded_hash(seed, *key)).orderBy("_h", *key).limit(n).drop("_h")
 
 
 def sample_per_class(df: DataFrame, n_per_class: int, seed: int, key: list[str], label: str = "target") -> DataFrame:
     """``min(n_per_class, class size)`` rows of each class, without replacement."""
-    ranked = hash_ranks(df, key, seed, group_cols=[label])
-    return ranked.filter(F.col("_rank") < n_per_class).drop("_rank")
+    classes = [r[0] for r in df.select(label).distinct().collect()]
+    parts = [sample_exact(df.where(F.col(label).eqNullSafe(F.lit(c))), n_per_class, seed, key) for c in classes]
+    return reduce(DataFrame.unionByName, parts) if parts else df
 
 
 def _assign_by_quota(ranked: DataFrame, label: str | None, cuts: list[tuple[str, dict]], rest: str) -> DataFrame:

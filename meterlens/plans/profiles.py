@@ -124,8 +124,8 @@ def table_info(spark: SparkSession, sf_dir: str) -> DataFrame:
 def describe_numeric(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count, mean, sample deviation, minimum, interpolated quartiles and maximum per numeric measure.
 
-    Moments come from one aggregation; quartiles are exact but bounded in memory
-    (see ``operators.quantiles``), on the measures in long form.
+    Moments come from one aggregation, and quartiles from counts of the measures'
+    values in long form (see ``operators.quantiles``).
     """
     inv = read_table(spark, sf_dir, "invoice_train").select(*NUMERIC_MEASURES)
     long = inv.select(
@@ -391,8 +391,7 @@ def class_density(spark: SparkSession, sf_dir: str, points: int = 200) -> DataFr
 def consumption_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per client, min, max, median, sum and sample deviation of each tier's monthly rate, and the label.
 
-    Medians are exact but never hold a whole client in one buffer: a bulk
-    account's rates are bracketed by a sketch and only the bracket is ranked.
+    Medians are exact but never hold a whole client in one buffer, not even a bulk account.
     """
     inv = unique_rows(read_table(spark, sf_dir, "invoice_train"), ["invoice_id", "client_id", *TIERS, "months_number"])
     rates = inv.filter(F.col("months_number") != 0).select(

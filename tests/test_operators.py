@@ -81,17 +81,19 @@ def test_join_with_suffixes(spark):
     assert out.count() == 1
 
 
-def test_exact_quantiles_bracket_path_with_heavy_ties(spark):
+def test_exact_quantiles_with_heavy_ties(spark):
     rng = np.random.default_rng(11)
     groups = {
         "spread": rng.normal(100, 20, 4000),
         "ties": np.concatenate([np.full(3000, 5.0), rng.uniform(0, 10, 1000)]),
         "tiny": np.array([3.0, 1.0]),
+        "signs": np.array([-1e300, -2.5, -2.5, -1e-320, -0.0, 0.0, 5e-324, 1e-9, 2.5, 1e300]),
+        "close": 1 + np.arange(500) * 2.0**-52,
     }
     rows = [(g, float(v)) for g, vals in groups.items() for v in vals]
     df = spark.createDataFrame(rows, "g string, v double")
     probs = [0.0, 0.25, 0.5, 0.9, 1.0]
-    got = {r.g: r for r in exact_quantiles(df, ["g"], "v", probs, accuracy=100, small_group=10).collect()}
+    got = {r.g: r for r in exact_quantiles(df, ["g"], "v", probs).collect()}
     for g, vals in groups.items():
         for i, p in enumerate(probs):
             assert got[g][f"q{i}"] == pytest.approx(np.quantile(vals, p)), (g, p)
