@@ -110,10 +110,12 @@ def fit_isolation_forest(
 
 
 def _grow_all(points, key, cols, trees, psi, seed, limit, p) -> list:
-    exploded = points.select(key, *cols, F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("_tree"))
-    keyed = exploded.withColumn("_h", F.abs(F.xxhash64(F.lit(seed), F.col("_tree"), F.col(key))))
-    if p < 1.0:
-        keyed = keyed.filter(F.col("_h") <= F.lit(int(p * (2**63 - 1))))
+    def draw(tree):
+        return F.abs(F.xxhash64(F.lit(seed), tree, F.col(key)))
+
+    # Each row's trees are chosen first, so it is copied only for those.
+    joined = F.filter(F.sequence(F.lit(0), F.lit(trees - 1)), lambda tree: draw(tree) <= F.lit(int(p * (2**63 - 1))))
+    keyed = points.select(key, *cols, F.explode(joined).alias("_tree")).withColumn("_h", draw(F.col("_tree")))
     order = Window.partitionBy("_tree").orderBy("_h", key)
     sample = keyed.withColumn("_r", F.row_number().over(order)).filter(F.col("_r") <= psi)
 
