@@ -242,12 +242,16 @@ def forest_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _boosted_fit(train: DataFrame, params: dict, numeric_codes: bool = False, weighted: bool = False,
                  categorical_numeric=None) -> PipelineModel:
-    train = ml.sized_for_training(train.cache())
-    numeric, text = _columns(train, numeric_codes)
-    stages = _prep_stages(train, numeric, text, "index", categorical_numeric)
-    bins = _max_bins(train, text + list(categorical_numeric or []))
-    gbt = ml.boosted({**params, "max_bins": bins}, weighted=weighted, seed=SEED)
-    return Pipeline(stages=stages + [gbt]).fit(train)
+    cached = train.cache()
+    try:
+        train = ml.sized_for_training(cached)
+        numeric, text = _columns(train, numeric_codes)
+        stages = _prep_stages(train, numeric, text, "index", categorical_numeric)
+        bins = _max_bins(train, text + list(categorical_numeric or []))
+        gbt = ml.boosted({**params, "max_bins": bins}, weighted=weighted, seed=SEED)
+        return Pipeline(stages=stages + [gbt]).fit(train)
+    finally:
+        cached.unpersist()
 
 
 def per_row_gain(total_gain: float, rows: int) -> float:
@@ -259,9 +263,7 @@ def per_row_gain(total_gain: float, rows: int) -> float:
 def fraud_boosted_trees(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Boosted trees on the max-change profile, fraud rows weighted 10, best published parameters."""
     data = _split(_profile(spark, sf_dir, "max_change"))
-    train = ml.sized_for_training(
-        ml.class_weight_column(data.filter(F.col("split") == "train"), positive_weight=10.0).cache()
-    )
+    train = ml.class_weight_column(data.filter(F.col("split") == "train"), positive_weight=10.0)
     params = {**BOOSTED_BEST, "min_gain": per_row_gain(BOOSTED_BEST["min_gain"], train.count()), "leaf": 20}
     model = _boosted_fit(train, params, weighted=True)
     _save(model, spark, "fraud_boosted_trees")
@@ -344,6 +346,8 @@ def fraud_boosted_early_stopping(spark: SparkSession, sf_dir: str, patience: int
             break
         rounds = min(rounds * 2, max_rounds)
     final = ml.boosted({**params, "rounds": keep}, weighted=True, seed=SEED).fit(prepared_train)
+    for prepared in (prepared_train, prepared_valid):
+        prepared.unpersist()
     model = PipelineModel(stages=list(prep.stages) + [final])
     _save(model, spark, "fraud_boosted_early_stopping")
     return _predictions(model, data.filter(F.col("split") == "test"))

@@ -17,6 +17,7 @@ from meterlens.operators import modeling as ml
 from meterlens.operators.encoding import add_missing_indicators, align_to, fit_vocabulary, one_hot
 from meterlens.plans import features
 from meterlens.schemas import ENCODED_CODE_COLUMNS, TIERS
+from meterlens.sources.storage import checkpoint
 from meterlens.sources.tables import read_table
 
 
@@ -84,7 +85,9 @@ def standard_scale(spark: SparkSession, sf_dir: str) -> DataFrame:
 def pca_projection(spark: SparkSession, sf_dir: str, k: int = 3) -> DataFrame:
     """First ``k`` principal components of the standardised behaviour features, with the label."""
     cols = features.BEHAVIOUR_MEASURES
-    scaled = standard_scale(spark, sf_dir).dropna(subset=cols)
+    # Read for every statistic below; the invoices are aggregated once.
+    rows = checkpoint(_behaviour(spark, sf_dir).select("client_id", "target", *cols))
+    scaled = standardise(rows, cols).dropna(subset=cols)
     centred = _centre(scaled, cols)
     assembled = VectorAssembler(inputCols=cols, outputCol="x").transform(centred)
     model = PCA(k=k, inputCol="x", outputCol="pc").fit(assembled)
