@@ -52,6 +52,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop)
 
 
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders matching ``pattern`` whose tables Spark has written to the end, in order of name."""
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(pattern, "_SUCCESS"))
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+    return [status.getPath().getParent().toString() for status in found]
+
+
 def load_saved(spark: SparkSession, path: str) -> PipelineModel | None:
     """The model saved at ``path``, or None if there is none; a damaged model fails."""
     return PipelineModel.load(path) if path_exists(spark, path) else None

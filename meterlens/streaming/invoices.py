@@ -7,14 +7,17 @@ exactly once across stops and restarts:
 
 * the typed invoice table and the quarantine are file sinks, whose commit log
   makes each micro-batch land once;
-* aggregate tables are upserted per micro-batch by key into a new version
-  named after the batch id; a batch that is replayed after a failure rewrites
-  the same version from the same previous version, so nothing is counted twice.
+* aggregate tables hold each micro-batch's partial sums in a folder of its own, named
+  after the batch id, and readers merge them by key. A batch costs only its own rows,
+  and one that is replayed after a failure replaces its folder, so nothing is counted twice.
+
+The invoice numbers seen are kept in Spark's RocksDB state store, on disk instead of in memory.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +27,10 @@ from meterlens.functions.billing import fuel_flag, meter_mismatch, tier_total
 from meterlens.functions.billing import status_code
 from meterlens.functions.dates import parse_iso_date
 from meterlens.schemas import INVOICE, TIERS
-from meterlens.sources.storage import path_exists
+from meterlens.sources.storage import finished_folders
+
+DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_feed(spark: SparkSession, feed_dir: str, files_per_batch: int = 1) -> DataFrame:
     """The invoice feed as a stream with the declared schema, oldest files first."""
@@ -39,9 +45,10 @@ def read_feed(spark: SparkSession, feed_dir: str, files_per_batch: int = 1) -> D
 def without_redeliveries(feed: DataFrame) -> DataFrame:
     """Keep the first row of each invoice, however late it or its copies arrive.
 
-    The state holds the number of every invoice seen. For long-running feeds use Spark's RocksDB
-    state store, which keeps it on disk.
+    The state holds the number of every invoice seen. A query that restarts keeps the kind of
+    state store that it began with.
     """
+    feed.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", DISK_STATE)
     return feed.dropDuplicates(["invoice_id"])
 
 
@@ -75,67 +82,29 @@ def start_ingest(feed: DataFrame, table_dir: str, quarantine_dir: str, checkpoin
     return [typed, quarantined]
 
 
-# ---------------------------------------------------------------- keyed upserts
-
-
-def _version_path(table_dir: str, batch_id: int) -> str:
-    return os.path.join(table_dir, f"version={batch_id:012d}")
-
+# ---------------------------------------------------------------- partial sums
 
-def latest_version(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The newest complete version of an upserted table, or None before the first batch."""
-    done = _committed(spark, table_dir)
-    return spark.read.parquet(_version_path(table_dir, done[-1])) if done else None
 
+def _start_sums(feed: DataFrame, table_dir: str, checkpoint_dir: str, summed: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
+    """Write what ``summed`` makes of each micro-batch to the batch's own folder of the table."""
 
-def _committed(spark: SparkSession, table_dir: str) -> list[int]:
-    """The complete versions, oldest first; an unreadable marker fails instead of hiding them."""
-    marker = os.path.join(table_dir, "_committed")
-    return sorted(int(r["value"]) for r in spark.read.text(marker).collect()) if path_exists(spark, marker) else []
+    def write(batch: DataFrame, batch_id: int) -> None:
+        summed(batch).write.mode("overwrite").parquet(os.path.join(table_dir, f"batch={batch_id:012d}"))
 
+    stream = without_redeliveries(feed).writeStream.option("checkpointLocation", checkpoint_dir)
+    return stream.foreachBatch(write).start()
 
-def upsert_batches(table_dir: str, keys: list[str], merge: callable):
-    """A ``foreachBatch`` function that merges each micro-batch into the table by ``keys``.
 
-    ``merge(previous, batch)`` returns the rows of changed keys from the
-    previous version (or None) and the batch's rows. Version ``b`` is written
-    from the newest version before ``b``; the batch id is then recorded.
-    """
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        marker = os.path.join(table_dir, "_committed")
-        done = _committed(spark, table_dir)
-        earlier = [i for i in done if i < batch_id]
-        previous = spark.read.parquet(_version_path(table_dir, earlier[-1])) if earlier else None
-        changed = merge(previous, batch)
-        if previous is None:
-            merged = changed
-        else:
-            merged = previous.join(changed.select(*keys), keys, "left_anti").unionByName(changed)
-        merged.write.mode("overwrite").parquet(_version_path(table_dir, batch_id))
-        if batch_id not in done:
-            spark.createDataFrame([(str(batch_id),)], "value string").write.mode("append").text(marker)
-
-    return run
-
-
-def _start_upsert(stream: DataFrame, table_dir: str, checkpoint_dir: str, keys: list[str], merge) -> StreamingQuery:
-    return (
-        stream.writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(upsert_batches(table_dir, keys, merge))
-        .start()
-    )
+def _merged(spark: SparkSession, table_dir: str, keys: list[str], **merge: Callable[[str], Column]) -> DataFrame:
+    """One row for each key from the partial sums of all finished batches."""
+    parts = spark.read.parquet(*finished_folders(spark, os.path.join(table_dir, "batch=*")))
+    return parts.groupBy(*keys).agg(*(how(name).alias(name) for name, how in merge.items()))
 
 
 # ---------------------------------------------------------------- client features
 
 
-CLIENT_SUMS = [f"{t}_sum" for t in TIERS]
-
-
-def _client_batch(batch: DataFrame) -> DataFrame:
+def _client_sums(batch: DataFrame) -> DataFrame:
     kept = batch.withColumns(
         {"_date": parse_iso_date(F.col("invoice_date")), "_status": status_code(F.col("counter_statue"))}
     ).filter(
@@ -151,82 +120,58 @@ def _client_batch(batch: DataFrame) -> DataFrame:
     )
 
 
-def _merge_clients(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-    fresh = _client_batch(batch)
-    if previous is None:
-        return fresh
-    old = previous.join(fresh.select("client_id"), "client_id", "left_semi")
-    both = old.unionByName(fresh)
-    return both.groupBy("client_id").agg(
-        F.sum("invoices").alias("invoices"),
-        *[F.sum(c).alias(c) for c in CLIENT_SUMS],
-        F.max("last_invoice_date").alias("last_invoice_date"),
-        F.sum("broken_invoices").alias("broken_invoices"),
-        F.bool_or("counter_type_GAZ").alias("counter_type_GAZ"),
-        F.bool_or("counter_type_ELEC").alias("counter_type_ELEC"),
-    )
+def start_client_features(feed: DataFrame, table_dir: str, checkpoint_dir: str) -> StreamingQuery:
+    """Keep the billing sums of each client's kept invoices current."""
+    return _start_sums(feed, table_dir, checkpoint_dir, _client_sums)
 
 
-def start_client_features(feed: DataFrame, table_dir: str, checkpoint_dir: str) -> StreamingQuery:
-    """Keep per-client billing aggregates of kept invoices current, upserting each batch."""
-    return _start_upsert(without_redeliveries(feed), table_dir, checkpoint_dir, ["client_id"], _merge_clients)
+def client_features(spark: SparkSession, table_dir: str) -> DataFrame:
+    """One row for each client with a kept invoice, from all batches so far."""
+    return _merged(
+        spark, table_dir, ["client_id"], invoices=F.sum, **{f"{t}_sum": F.sum for t in TIERS}, last_invoice_date=F.max,
+        broken_invoices=F.sum, counter_type_GAZ=F.bool_or, counter_type_ELEC=F.bool_or,
+    )
 
 
 # ---------------------------------------------------------------- broken-meter alerts
 
 
-def _merge_alerts(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-    fresh = batch.groupBy("client_id", _utc_day(F.col("received_at")).alias("arrival_day")).agg(
+def _arrivals(batch: DataFrame) -> DataFrame:
+    return batch.groupBy("client_id", _utc_day(F.col("received_at")).alias("arrival_day")).agg(
         F.count(F.lit(1)).alias("received"), F.count_if(meter_mismatch()).alias("broken")
     )
-    if previous is None:
-        return fresh
-    old = previous.join(fresh.select("client_id", "arrival_day"), ["client_id", "arrival_day"], "left_semi")
-    return old.unionByName(fresh).groupBy("client_id", "arrival_day").agg(
-        F.sum("received").alias("received"), F.sum("broken").alias("broken")
-    )
 
 
 def start_broken_meter_alerts(feed: DataFrame, table_dir: str, checkpoint_dir: str) -> StreamingQuery:
-    """Per client and arrival day (UTC), invoices received and those failing the meter check."""
-    return _start_upsert(
-        without_redeliveries(feed), table_dir, checkpoint_dir, ["client_id", "arrival_day"], _merge_alerts
-    )
+    """Per client and arrival day (UTC), count invoices received and those failing the meter check."""
+    return _start_sums(feed, table_dir, checkpoint_dir, _arrivals)
 
 
-def broken_meter_alerts(table: DataFrame) -> DataFrame:
-    """Alert rows: client-days with at least one broken invoice."""
-    return table.filter(F.col("broken") > 0).select("client_id", "arrival_day", "received", "broken")
+def broken_meter_alerts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Alert rows: client-days with at least one broken invoice, from all batches so far."""
+    return _merged(spark, table_dir, ["client_id", "arrival_day"], received=F.sum, broken=F.sum).filter("broken > 0")
 
 
 # ---------------------------------------------------------------- monthly consumption
 
 
-def _monthly_merge(clients: DataFrame):
+def start_monthly_consumption(feed: DataFrame, clients: DataFrame, table_dir: str, checkpoint_dir: str) -> StreamingQuery:
+    """Sum invoices and billed consumption by district and invoice month; a late invoice
+    counts in its own month whenever it arrives."""
     districts = clients.select("client_id", "disrict")
 
-    def merge(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
+    def months(batch: DataFrame) -> DataFrame:
         dated = batch.withColumn("_date", parse_iso_date(F.col("invoice_date"))).filter(F.col("_date").isNotNull())
-        joined = dated.join(districts, "client_id", "inner")
-        fresh = joined.groupBy("disrict", F.trunc("_date", "month").alias("invoice_month")).agg(
+        return dated.join(districts, "client_id").groupBy("disrict", F.trunc("_date", "month").alias("invoice_month")).agg(
             F.count(F.lit(1)).alias("invoices"), F.coalesce(F.sum(tier_total()), F.lit(0.0)).alias("billed")
         )
-        if previous is None:
-            return fresh
-        old = previous.join(fresh.select("disrict", "invoice_month"), ["disrict", "invoice_month"], "left_semi")
-        return old.unionByName(fresh).groupBy("disrict", "invoice_month").agg(
-            F.sum("invoices").alias("invoices"), F.sum("billed").alias("billed")
-        )
 
-    return merge
+    return _start_sums(feed, table_dir, checkpoint_dir, months)
 
 
-def start_monthly_consumption(feed: DataFrame, clients: DataFrame, table_dir: str, checkpoint_dir: str) -> StreamingQuery:
-    """Invoices and billed consumption per district and invoice month; a late invoice
-    updates its own month whenever it arrives."""
-    return _start_upsert(
-        without_redeliveries(feed), table_dir, checkpoint_dir, ["disrict", "invoice_month"], _monthly_merge(clients)
-    )
+def monthly_consumption(spark: SparkSession, table_dir: str) -> DataFrame:
+    """One row for each district and invoice month, from all batches so far."""
+    return _merged(spark, table_dir, ["disrict", "invoice_month"], invoices=F.sum, billed=F.sum)
 
 
 def run_until_idle(queries: list[StreamingQuery]) -> None:

@@ -46,7 +46,7 @@ def test_ingest_deduplicates_and_quarantines(spark, tmp_path):
 def test_client_features_survive_restart(spark, tmp_path):
     table, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
     _two_sittings(spark, tmp_path, lambda feed: [streams.start_client_features(feed, table, ckpt)])
-    rows = {r.client_id: r for r in streams.latest_version(spark, table).collect()}
+    rows = {r.client_id: r for r in streams.client_features(spark, table).collect()}
     assert rows["a"].invoices == 3 and rows["a"].consommation_level_1_sum == 220.0
     assert rows["a"].last_invoice_date == datetime.date(2012, 1, 1)
     assert rows["a"].broken_invoices == 0 and rows["a"].counter_type_ELEC and not rows["a"].counter_type_GAZ
@@ -64,9 +64,26 @@ def test_alerts_and_monthly_totals(spark, tmp_path):
         ]
 
     _two_sittings(spark, tmp_path, start)
-    alerts = [tuple(r) for r in streams.broken_meter_alerts(streams.latest_version(spark, alerts_table)).collect()]
+    alerts = [tuple(r) for r in streams.broken_meter_alerts(spark, alerts_table).collect()]
     assert alerts == [("b", datetime.date(2020, 1, 3), 2, 1)]
-    monthly = {(r.disrict, r.invoice_month): (r.invoices, r.billed) for r in streams.latest_version(spark, monthly_table).collect()}
+    monthly = {(r.disrict, r.invoice_month): (r.invoices, r.billed) for r in streams.monthly_consumption(spark, monthly_table).collect()}
     assert monthly[("61", datetime.date(2006, 4, 1))] == (1, 20.0)
     assert monthly[("60", datetime.date(2010, 5, 1))] == (1, 50.0)
     assert ("61", datetime.date(2010, 1, 1)) not in monthly
+
+
+def test_replayed_batch_counts_once_and_earlier_ones_stay(spark, tmp_path):
+    table, ckpt = tmp_path / "table", tmp_path / "ckpt"
+    start = lambda feed: [streams.start_client_features(feed, str(table), str(ckpt))]
+    _two_sittings(spark, tmp_path, start)
+    before = sorted(streams.client_features(spark, str(table)).collect())
+    first, last = sorted(table.iterdir())
+    written = [f.stat().st_mtime_ns for f in sorted(first.iterdir())]
+    # Without its commit the last batch counts as interrupted, so the restarted stream runs it again.
+    for name in ("1", ".1.crc"):
+        (ckpt / "commits" / name).unlink(missing_ok=True)
+    (last / "_SUCCESS").unlink()
+    assert sum(r.invoices for r in streams.client_features(spark, str(table)).collect()) == 2
+    streams.run_until_idle(start(streams.read_feed(spark, str(tmp_path / "feed"))))
+    assert sorted(streams.client_features(spark, str(table)).collect()) == before
+    assert [f.stat().st_mtime_ns for f in sorted(first.iterdir())] == written
