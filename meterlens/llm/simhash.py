@@ -72,3 +72,16 @@ def within_radius(wanted: DataFrame, prints: DataFrame, radius: int = 3, blocks:
     distance = F.bit_count(F.col("wanted").bitwiseXOR(F.col("found")))
     pairs = tables(wanted, "wanted").join(tables(prints, "found"), ["table", "key"])
     return pairs.select("wanted", "found", distance.alias("distance")).where((F.col("distance") <= radius) & (F.col("wanted") != F.col("found"))).distinct()
+
+
+def near_counts(wanted: DataFrame, prints: DataFrame, radius: int = 3) -> DataFrame:
+    """For each distinct ``fingerprint`` of ``wanted``, ``n_near``: the rows of ``prints`` within the radius.
+
+    Rows with the same fingerprint are included. Documents are counted by fingerprint before the
+    search, so a thousand equal ones cost as much as one.
+    """
+    sizes = prints.groupBy("fingerprint").agg(F.count("*").alias("n"))
+    near = within_radius(wanted, sizes, radius).select("wanted", F.col("found").alias("fingerprint"))
+    own = wanted.select(F.col("fingerprint").alias("wanted"), "fingerprint").dropna().distinct()
+    counted = near.unionByName(own).join(sizes, "fingerprint", "left").groupBy("wanted")
+    return counted.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_near")).withColumnRenamed("wanted", "fingerprint")

@@ -85,6 +85,11 @@ def test_block_tables_find_all_fingerprints_within_the_radius(spark):
     apart = lambda a, b: ((a ^ b) & (1 << 64) - 1).bit_count()
     assert found == {(a, b, apart(a, b)) for a in prints for b in prints if a != b and apart(a, b) <= 3}
 
+    unseen = 0x0F0F0F0F0F0F0F0F
+    wanted = spark.createDataFrame([(p,) for p in [*prints[::7], prints[0], unseen, None]], "fingerprint long")
+    counts = {r.fingerprint: r.n_near for r in simhash.near_counts(wanted, df.union(df)).collect()}
+    assert counts == {a: 2 * sum(apart(a, b) <= 3 for b in prints) for a in [*prints[::7], unseen]}
+
 
 def test_equal_texts_have_equal_fingerprints(spark):
     rows = [(1, "one two three four"), (2, "one two three four"), (3, None), (4, ""), (5, "five six seven eight")]
