@@ -54,18 +54,15 @@ def preprocessing(
     numeric: list[str],
     text: list[str],
     encode: str = "onehot",
-    categorical_numeric: list[str] | None = None,
 ) -> list:
     """Stages turning raw columns into one ``features`` vector.
 
     Numeric columns are cast to double and mean-imputed with training means.
     Text columns get 'missing' for NULL, then are indexed (``encode='index'``,
     kept categorical for trees) or one-hot encoded, unseen values giving
-    all-false indicators. ``categorical_numeric`` columns are treated as text.
+    all-false indicators.
     """
-    categorical_numeric = categorical_numeric or []
-    nums = [c for c in numeric if c not in categorical_numeric]
-    cats = list(text) + list(categorical_numeric)
+    nums, cats = list(numeric), list(text)
     select = ["*"]
     select += [f"CAST(`{c}` AS DOUBLE) AS `{c}__num`" for c in nums]
     select += [f"coalesce(CAST(`{c}` AS STRING), 'missing') AS `{c}__cat`" for c in cats]

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from meterlens.operators import metrics
 from meterlens.operators import modeling as ml
 from meterlens.operators import sampling
+from meterlens.operators.category_shares import earlier_shares, total_shares, with_shares
 from meterlens.operators.isolation import fit_isolation_forest, flag_top_share, score_isolation_forest
 from meterlens.operators.smote import smote
 from meterlens.plans import evaluation, features
@@ -99,9 +100,8 @@ def _columns(df: DataFrame, numeric_codes: bool) -> tuple[list[str], list[str]]:
     return numeric, text
 
 
-def _prep_stages(train: DataFrame, numeric: list[str], text: list[str], encode: str, categorical_numeric=None) -> list:
-    numeric = ml.present_columns(train, numeric)
-    return ml.preprocessing(numeric, text, encode, categorical_numeric)
+def _prep_stages(train: DataFrame, numeric: list[str], text: list[str], encode: str) -> list:
+    return ml.preprocessing(ml.present_columns(train, numeric), text, encode)
 
 
 def _oversampled(train: DataFrame) -> DataFrame:
@@ -240,14 +240,13 @@ def forest_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.createDataFrame([row], "trees int, mean_nodes int, mean_depth int")
 
 
-def _boosted_fit(train: DataFrame, params: dict, numeric_codes: bool = False, weighted: bool = False,
-                 categorical_numeric=None) -> PipelineModel:
+def _boosted_fit(train: DataFrame, params: dict, numeric_codes: bool = False, weighted: bool = False) -> PipelineModel:
     cached = train.cache()
     try:
         train = ml.sized_for_training(cached)
         numeric, text = _columns(train, numeric_codes)
-        stages = _prep_stages(train, numeric, text, "index", categorical_numeric)
-        bins = _max_bins(train, text + list(categorical_numeric or []))
+        stages = _prep_stages(train, numeric, text, "index")
+        bins = _max_bins(train, text)
         gbt = ml.boosted({**params, "max_bins": bins}, weighted=weighted, seed=SEED)
         return Pipeline(stages=stages + [gbt]).fit(train)
     finally:
@@ -390,16 +389,19 @@ def combined_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def fraud_boosted_trees_categorical(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Boosted trees over the combined features with nine categorical columns and class weights 1 and 3."""
+    """Boosted trees over the combined features with class weights 1 and 3.
+
+    The nine categorical columns become the fraud shares of their codes. The shares for scoring are
+    saved beside the model.
+    """
     data = _split(combined_table(spark, sf_dir))
-    train = ml.class_weight_column(data.filter(F.col("split") == "train"), positive_weight=3.0)
-    cat_numeric = [c for c in CATEGORICAL if c not in ("disrict", "client_catg", "region", "tarif_type", "counter_code")]
-    # Depth-8 trees on a few thousand clients need a leaf floor and row subsampling to stand
-    # in for the leaf regularisation the categorical booster applies by default.
-    params = {"rounds": 300, "depth": 8, "rate": 0.2, "leaf": 10, "subsample": 0.8}
-    model = _boosted_fit(train, params, weighted=True, categorical_numeric=cat_numeric)
-    _save(model, spark, "fraud_boosted_trees_categorical")
-    return _predictions(model, data.filter(F.col("split") == "test"))
+    train = data.filter(F.col("split") == "train")
+    encoded = checkpoint(earlier_shares(train, CATEGORICAL, KEY, "target", SEED))
+    weighted = ml.class_weight_column(encoded, positive_weight=3.0)
+    model = _boosted_fit(weighted, {"rounds": 300, "depth": 8, "rate": 0.2}, weighted=True)
+    path = _save(model, spark, "fraud_boosted_trees_categorical")
+    totals = write_parquet(total_shares(train, CATEGORICAL, "target"), f"{path}/category_shares")
+    return _predictions(model, with_shares(data.filter(F.col("split") == "test"), totals, CATEGORICAL, KEY))
 
 
 def fraud_isolation_forest(spark: SparkSession, sf_dir: str, trees: int = 100, psi: int = 256,
