@@ -24,6 +24,7 @@ from meterlens.operators.aggregates import aggregate_by_spec, safe_mode, spec_fr
 from meterlens.operators.cleaning import clean_invoices, unique_dated_rows, unique_rows
 from meterlens.operators.encoding import fit_vocabulary, one_hot
 from meterlens.operators.history import previous_row
+from meterlens.operators.joins import join_with_suffixes
 from meterlens.plans import oracle
 from meterlens.schemas import ENCODED_CODE_COLUMNS, TIERS
 from meterlens.sources.storage import output_path, write_parquet
@@ -285,8 +286,8 @@ def combined_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Max-change profile joined with the behaviour features, one label column."""
     clients, invoices = billing_tables(spark, sf_dir)
     profile = client_profile(clients, invoices, "max_change")
-    extra = behaviour(clients, invoices).drop("target")
-    return profile.join(extra, "client_id", "left")
+    joined = join_with_suffixes(profile, behaviour(clients, invoices), suffixes=("", "_behaviour"))
+    return joined.drop("target_behaviour")
 
 
 def basic_features(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -381,20 +381,13 @@ CATEGORICAL = ["disrict", "client_catg", "region", "tarif_type", "counter_statue
                "reading_remarque", "counter_type_GAZ", "counter_type_ELEC"]
 
 
-def combined_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    clients, invoices = features.billing_tables(spark, sf_dir)
-    profile = features.client_profile(clients, invoices, "max_change")
-    extra = features.behaviour(clients, invoices).drop("target")
-    return profile.join(extra, KEY, "left")
-
-
 def fraud_boosted_trees_categorical(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Boosted trees over the combined features with class weights 1 and 3.
 
     The nine categorical columns become the fraud shares of their codes. The shares for scoring are
     saved beside the model.
     """
-    data = _split(combined_table(spark, sf_dir))
+    data = _split(features.combined_features(spark, sf_dir))
     train = data.filter(F.col("split") == "train")
     encoded = checkpoint(earlier_shares(train, CATEGORICAL, KEY, "target", SEED))
     weighted = ml.class_weight_column(encoded, positive_weight=3.0)
