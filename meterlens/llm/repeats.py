@@ -176,8 +176,9 @@ def sort_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def repeated_parts(texts: DataFrame, deal: int = 0) -> DataFrame:
-    """Each ``id`` with the ``start`` and ``end`` of parts whose windows all occur elsewhere too.
+    """Each ``id`` with the ``start`` and ``end`` of parts that are covered by windows which occur elsewhere too.
 
+    No stretch has more than one part.
     ``texts`` has an ``id``, a ``text`` and its number of ``copies``; rows with equal ids have equal texts.
     """
     listed = saved(list_stretches(texts, WIDTHS[deal]))
@@ -208,8 +209,9 @@ def repeated_parts(texts: DataFrame, deal: int = 0) -> DataFrame:
     if not many.isEmpty():
         again = repeated_parts(many.select(F.struct("gram", "digest").alias("id"), "text", "copies"), deal + 1)
         parts = parts.unionByName(again.select("id.gram", "id.digest", "start", "end"))
-    parts = parts.groupBy("gram", "digest").agg(F.collect_set(F.struct("start", "end")).alias("parts"))
-    shared = listed.where("mixed").join(parts, ["gram", "digest"]).select("id", "at", F.inline("parts"))
+    # A stretch has fewer windows than a window has bytes, so any two of them overlap and cover one part.
+    parts = parts.groupBy("gram", "digest").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    shared = listed.where("mixed").join(parts, ["gram", "digest"])
     return whole.unionByName(shared.select("id", (F.col("at") + F.col("start")).alias("start"), (F.col("at") + F.col("end")).alias("end")))
 
 

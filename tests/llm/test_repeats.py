@@ -70,6 +70,13 @@ def test_crowded_grams_are_settled_alike(spark, texts, monkeypatch):
     assert {r.doc_id: (r.removed, r.kept) for r in repeats.remove_repeats(docs).collect()} == usual
 
 
+def test_no_stretch_gives_more_than_one_part(spark, texts, monkeypatch):
+    monkeypatch.setattr(repeats, "TOGETHER", 1)
+    rows = [(k, t, 1) for k, t in enumerate(dict.fromkeys(texts)) if len((t or "").encode()) >= repeats.LEAST]
+    docs = spark.createDataFrame(rows, "id long, text string, copies long")
+    assert 0 < repeats.repeated_parts(docs).count() <= repeats.list_stretches(docs, repeats.WIDTHS[0]).count()
+
+
 def test_repeated_rows_null_ids_and_empty_tables(spark, texts):
     rows = [(None, texts[5]), (None, texts[5]), (1, texts[6]), (1, texts[6]), (1, texts[7]), (2, None)]
     found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
