@@ -22,10 +22,13 @@ def unique_rows(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     ``columns`` narrows the rows to what a job reads before deduplicating,
     so the scan prunes the rest. It must contain ``invoice_id``: copies of an
     invoice are whole-row copies, so distinct invoices stay distinct.
+
+    Rows are exchanged before they are compared. Hardly any repeat, so comparing
+    them while a file is read would hold that file's part in memory and save nothing.
     """
     if columns is not None:
         df = df.select(*columns)
-    return df.distinct()
+    return df.repartition(*df.columns).distinct()
 
 
 def unique_dated_rows(df: DataFrame, columns: list[str], key: str = "client_id") -> DataFrame:

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from meterlens.operators.cleaning import unique_rows
 from meterlens.operators.history import day_gaps, positions, previous_row
 from meterlens.operators.quantiles import exact_quantiles
 from meterlens.operators.smote import smote
@@ -133,3 +134,11 @@ def test_typed_load_splits_every_row_once(spark):
     clients = spark.createDataFrame([(1, "29/02/2004"), (2, "29/02/2005"), (3, "1/2/2005")], "id long, creation_date string")
     ok, rest = typed_load(clients, "creation_date", parse_dmy_date)
     assert [r.id for r in ok.collect()] == [1] and sorted(r.id for r in rest.collect()) == [2, 3]
+
+
+def test_unique_rows_exchanges_rows_before_comparing_them(spark):
+    rows = [("i1", "c1", 5), ("i1", "c1", 5), ("i2", None, 5), ("i2", None, 5), (None, "c1", 5)]
+    found = unique_rows(spark.createDataFrame(rows, "invoice_id string, client_id string, months int"))
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(set(rows), key=str)
+    compared, exchange, read = found._jdf.queryExecution().executedPlan().toString().rpartition("Exchange")
+    assert exchange and "Aggregate" in compared and "Aggregate" not in read
