@@ -184,11 +184,20 @@ def dealt(signed: DataFrame, width: int, bands: int) -> DataFrame:
     return signed.select("id", "signature", parts).select("id", F.explode(F.arrow_udf(keys, "array<long>")("signature", "part")).alias("key"))
 
 
+def merged(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """``left`` joined with ``right`` by sorted partitions.
+
+    Tables of ids are written in a fraction of the memory they take, so Spark would take large ones
+    for small, and gather them in the driver to broadcast them.
+    """
+    return left.join(right.hint("merge"), on, how)
+
+
 def with_class(rows: DataFrame, found: DataFrame | None) -> DataFrame:
     """``rows`` with the column ``root``: the class of ``id`` so far."""
     if found is None:
         return rows.withColumn("root", F.col("id"))
-    return rows.join(found, "id", "left").withColumn("root", F.coalesce("class_id", "id")).drop("class_id")
+    return merged(rows, found, "id", "left").withColumn("root", F.coalesce("class_id", "id")).drop("class_id")
 
 
 def alike(pairs: DataFrame, signed: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -196,7 +205,7 @@ def alike(pairs: DataFrame, signed: DataFrame, texts: DataFrame, similarity: flo
 
     def joined(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
         one, other = (table.select(F.col("id").alias(c), F.col(value).alias(f"{c}_{value}")) for c in ("a", "b"))
-        return pairs.join(one, "a").join(other, "b")
+        return merged(merged(pairs, one, "a"), other, "b")
 
     least = similarity - MARGIN * (similarity * (1 - similarity) / COORDINATES) ** 0.5
     near = joined(pairs, signed, "signature").where(F.arrow_udf(agreement, "double")("a_signature", "b_signature") >= least)
@@ -211,22 +220,22 @@ def near_copies(signed: DataFrame, texts: DataFrame, similarity: float) -> DataF
         width, few = BAND_ROWS * (deal + 1), FEW * FEW_GROWTH**deal
         keyed = dealt(members, width, bands_needed(width, similarity))
         shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-        shared = saved(with_class(keyed.join(shared, "key"), found))
+        shared = saved(with_class(merged(keyed, shared, "key"), found))
         largest = shared.groupBy("key", "root").agg(F.count("*").alias("part")).groupBy("key")
         largest = largest.agg(F.max_by("root", F.struct("part", "root")).alias("main"), (F.sum("part") - F.max("part")).alias("outside"))
-        shared = saved(shared.join(largest.where("outside > 0"), "key"))
+        shared = saved(merged(shared, largest.where("outside > 0"), "key"))
 
         small = shared.where(F.col("outside") <= few)
         one = small.where("root != main").select("key", F.col("id").alias("a"), F.col("root").alias("a_root"))
         other = small.select("key", "main", F.col("id").alias("b"), F.col("root").alias("b_root"))
-        pairs = one.join(other, "key").where("a_root != b_root and (b_root = main or a < b)").select("a", "b")
+        pairs = merged(one, other, "key").where("a_root != b_root and (b_root = main or a < b)").select("a", "b")
 
         large = shared.where(F.col("outside") > few)
         last = large.isEmpty()
         if not last:
             central = large.withColumn("central", F.sum("n").over(Window.partitionBy("id")))
             heads = central.groupBy("key").agg(F.max_by(F.struct("id", "root"), F.struct("central", -F.col("id"))).alias("head"))
-            star = large.join(saved(heads), "key").where("head.root != root")
+            star = merged(large, saved(heads), "key").where("head.root != root")
             pairs = pairs.unionByName(star.select(F.col("head.id").alias("a"), F.col("id").alias("b")))
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         links = alike(pairs, signed, texts, similarity)
@@ -237,8 +246,8 @@ def near_copies(signed: DataFrame, texts: DataFrame, similarity: float) -> DataF
             return found
         mixed = with_class(large.select("id", "key"), found)
         mixed = mixed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-        again = large.join(mixed, "key", "left_semi").select("id").distinct()
-        members = saved(signed.join(again, "id", "left_semi"))
+        again = merged(large, mixed, "key", "left_semi").select("id").distinct()
+        members = saved(merged(signed, again, "id", "left_semi"))
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -252,9 +261,9 @@ def connected(links: DataFrame) -> DataFrame:
     while True:
         both = edges.unionByName(edges.select(F.col("to").alias("id"), F.col("id").alias("to")))
         least = both.groupBy("id").agg(F.least(F.min("to"), F.col("id")).alias("low"))
-        turned = both.join(least, "id").where("to > id").select(F.col("to").alias("id"), F.col("low").alias("to")).distinct()
+        turned = merged(both, least, "id").where("to > id").select(F.col("to").alias("id"), F.col("low").alias("to")).distinct()
         least = turned.groupBy("id").agg(F.min("to").alias("low"))
-        turned = turned.join(least, "id")
+        turned = merged(turned, least, "id")
         edges = saved(
             turned.where("to != low").select(F.col("to").alias("id"), F.col("low").alias("to"))
             .unionByName(least.select("id", F.col("low").alias("to")))
@@ -273,17 +282,17 @@ def classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similar
     keys = saved(texts.select("id", text_key.alias("text_key")))
     firsts = saved(keys.groupBy("text_key").agg(F.min("id").alias("id")))
     signed = texts.select("id", text_key.alias("text_key"), F.arrow_udf(in_slices(signatures), "binary")("text").alias("signature"))
-    signed = signed.where("signature is not null").join(firsts, ["id", "text_key"], "left_semi")
+    signed = merged(signed.where("signature is not null"), firsts, ["id", "text_key"], "left_semi")
     signed = saved(signed.dropDuplicates(["id", "text_key"]).select("id", "signature"))
 
     near = near_copies(signed, texts, similarity).select(F.col("id").alias("a"), F.col("class_id").alias("b"))
-    same = keys.join(firsts.withColumnRenamed("id", "b"), "text_key").select(F.col("id").alias("a"), "b")
+    same = merged(keys, firsts.withColumnRenamed("id", "b"), "text_key").select(F.col("id").alias("a"), "b")
     found = connected(near.unionByName(same))
     ids = docs.select(F.col(doc_id).alias("id"))
-    return ids.join(found, "id", "left").select(F.col("id").alias(doc_id), F.coalesce("class_id", "id").alias("class_id"))
+    return merged(ids, found, "id", "left").select(F.col("id").alias(doc_id), F.coalesce("class_id", "id").alias("class_id"))
 
 
 def keep_first(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = 0.8) -> DataFrame:
     """``docs`` without the documents that have a near-duplicate with a smaller id."""
     later = classes(docs, doc_id, text, similarity).where(F.col("class_id") != F.col(doc_id)).select(doc_id).distinct()
-    return docs.join(later, doc_id, "left_anti").select(*docs.columns)
+    return merged(docs, later, doc_id, "left_anti").select(*docs.columns)

@@ -71,6 +71,13 @@ def test_pairs_are_found_in_a_large_family_with_common_text(spark):
     assert sum(r.class_id == r.doc_id // 2 * 2 for r in found) >= 998
 
 
+def test_no_table_of_ids_is_broadcast(spark, capsys):
+    df = spark.createDataFrame([(k, f"one two three four five {k % 3}") for k in range(9)], "doc_id long, text string")
+    minhash.keep_first(df).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_block_tables_find_all_fingerprints_within_the_radius(spark):
     draw, prints = random.Random(4), []
     for _ in range(40):
