@@ -3,8 +3,11 @@
 import os
 
 import pytest
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from meterlens.operators import modeling as ml
 from meterlens.plans import features, models
 from meterlens.sources.storage import output_path
 
@@ -55,3 +58,21 @@ def test_experiment_reports_both_splits(spark, small):
         assert (everyone.recall, everyone.roc_auc) == (1.0, 0.5) and 0 < everyone.precision < 0.5
         assert 0 <= report[split, "model"].precision <= 1
     assert report["train", "model"].roc_auc > 0.5
+
+
+def test_training_rows_are_spread_over_the_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    many, few = (spark.range(0, rows, 1, 4 * cores) for rows in (cores * 10_000, 9_000))
+    assert ml.sized_for_training(many).rdd.getNumPartitions() == cores
+    assert ml.sized_for_training(few).rdd.getNumPartitions() == 1
+
+
+def test_first_rounds_are_the_shorter_fit(spark, tmp_path):
+    rows = [(Vectors.dense(k % 7, k % 11), float(k % 7 * (k % 11) > 20)) for k in range(300)]
+    df = spark.createDataFrame(rows, ["features", "label"]).coalesce(1)
+    long, short = (ml.boosted({"rounds": r, "depth": 3}).fit(df) for r in (6, 3))
+    path = str(tmp_path / "model")
+    ml.first_rounds(long, 3).save(path)
+    cut = GBTClassificationModel.load(path)
+    assert cut.getNumTrees == 3 and cut.getMaxIter() == 3
+    assert cut.transform(df).select("probability").collect() == short.transform(df).select("probability").collect()
