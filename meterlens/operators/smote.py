@@ -1,104 +1,92 @@
 """Exact k-nearest neighbours and SMOTE oversampling (Chawla et al., 2002).
 
-Neighbours are found on a grid whose cell size doubles each round. A point's
-candidates are the points in its own and the adjacent cells; once its k-th
-nearest candidate lies within one cell size, no point outside those cells can
-be nearer, so the answer is exact and the point is settled. Unsettled points
-try again with larger cells. Identical vectors are merged first and carry a
-weight, so duplicates never produce all-pairs blocks.
+Space is cut into boxes with about as many points each. The neighbours that a point has
+in its own box tell how far its nearest ones can be at most, so only the boxes within that
+distance are searched: the answer is exact, and each point meets a few boxes, however many
+there are. Identical vectors are merged first and carry a weight, so duplicates never
+produce all-pairs blocks.
 """
 
 from __future__ import annotations
 
-import itertools
-import uuid
-
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlens.operators.ranking import hash_ranks, seeded_hash
-from meterlens.sources.storage import checkpoint, output_path
+from meterlens.operators.regions import Regions, distances
+from meterlens.sources.storage import checkpoint
 
+#: Vectors, chosen by a hash, from which the borders of the boxes are taken.
+BORDER_VECTORS = 1 << 16
+#: Boxes that one task searches.
+BOXES_PER_TASK = 8
+#: Distances that a task holds at a time.
+DISTANCES_AT_ONCE = 1 << 20
 
-def _distance(cols: list[str], left: str, right: str) -> Column:
-    return F.sqrt(sum(((F.col(f"{left}.{c}") - F.col(f"{right}.{c}")) ** 2 for c in cols), F.lit(0.0)))
 
+def closest(rows: pd.DataFrame, members: pd.DataFrame, cols: list[str]) -> pd.DataFrame:
+    """For each of ``rows`` its nearest other ``members``, until their weights cover its ``need``."""
+    members = members.sort_values("vid")
+    ids, weights, places = members["vid"].to_numpy(), members["w"].to_numpy(), members[cols].to_numpy()
+    found = [pd.DataFrame({"vid": ids[:0], "need": ids[:0], "nid": ids[:0], "dist": places[:0, 0], "nw": ids[:0]})]
+    step = max(1, DISTANCES_AT_ONCE // max(1, len(members)))
+    for start in range(0, len(rows) if len(members) else 0, step):
+        part = rows.iloc[start : start + step]
+        own, need = part["vid"].to_numpy(), part["need"].to_numpy()
+        away = distances(part[cols].to_numpy()[:, None], places[None])
+        away[own[:, None] == ids] = np.inf
+        last = min(int(need.max()), len(ids)) - 1
+        row, other = np.nonzero((away <= np.partition(away, last, axis=1)[:, last, None]) & (away < np.inf))
+        order = np.lexsort((other, away[row, other], row))
+        row, other = row[order], other[order]
+        before = np.cumsum(weights[other]) - weights[other]
+        before -= before[np.searchsorted(row, row)]
+        row, other = row[before < need[row]], other[before < need[row]]
+        found.append(pd.DataFrame({"vid": own[row], "need": need[row], "nid": ids[other], "dist": away[row, other], "nw": weights[other]}))
+    return pd.concat(found)
 
-def nearest_vectors(
-    vectors: DataFrame, cols: list[str], k: int, max_rounds: int = 64, cell_cap: int = 1024
-) -> DataFrame:
+
+def nearest_vectors(vectors: DataFrame, cols: list[str], k: int, cell_cap: int = 1024) -> DataFrame:
     """For weighted distinct vectors ``(vid, cols..., w)``, the nearest other vectors
     whose weights cover each vector's need of ``k - (w - 1)`` neighbours.
 
     Returns ``(vid, nid, dist, nw)`` rows: neighbour ``nid`` at ``dist`` with weight ``nw``.
+    A box holds about ``cell_cap`` vectors.
     """
-    spark = vectors.sparkSession
-    d = len(cols)
-    stats = vectors.agg(
-        F.count(F.lit(1)).alias("n"), F.sum("w").alias("total"),
-        *[F.min(c).alias(f"lo_{c}") for c in cols], *[F.max(c).alias(f"hi_{c}") for c in cols],
-    ).first()
-    n_vec = stats["n"]
-    schema = "vid bigint, nid bigint, dist double, nw bigint"
-    if n_vec is None or n_vec <= 1:
-        return spark.createDataFrame([], schema)
-    lows = {c: stats[f"lo_{c}"] for c in cols}
-    span = max((stats[f"hi_{c}"] - stats[f"lo_{c}"]) for c in cols) or 1.0
-    size = span / max(1, int(n_vec ** (1.0 / d)))
-    # Shrink the starting cells until none holds more than ``cell_cap`` vectors, so the
-    # candidate join never pairs up a dense block; sparse points reach their neighbours
-    # as the cells grow round by round.
-    for _ in range(max_rounds):
-        cell = F.array(*[F.floor((F.col(c) - F.lit(lows[c])) / F.lit(size)).cast("long") for c in cols])
-        densest = vectors.groupBy(cell.alias("_cell")).count().agg(F.max("count")).first()[0]
-        if densest <= cell_cap or size <= span * 1e-12:
-            break
-        size /= 2
-    offsets = [list(o) for o in itertools.product([-1, 0, 1], repeat=d)]
-    need = F.greatest(F.lit(k) - (F.col("w") - 1), F.lit(0))
-    pending = vectors.withColumn("need", need).filter(F.col("need") > 0)
-    # Settled neighbours of every round are appended to one written table.
-    settled_dir = output_path(spark, "work", f"neighbours-{uuid.uuid4().hex}")
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(settled_dir)
-    for _ in range(max_rounds):
-        cell = F.array(*[F.floor((F.col(c) - F.lit(lows[c])) / F.lit(size)).cast("long") for c in cols])
-        everyone = vectors.withColumn("_cell", cell)
-        spread = everyone.select(
-            F.col("vid").alias("nid"), F.col("w").alias("nw"), *[F.col(c).alias(c) for c in cols],
-            F.explode(F.array(*[F.array(*[F.lit(v) for v in o]) for o in offsets])).alias("_off"), "_cell",
-        ).select(
-            "nid", "nw", *cols,
-            F.zip_with("_cell", "_off", lambda a, b: a + b).alias("_key"),
-        )
-        probes = pending.withColumn("_key", cell)
-        pairs = probes.alias("a").join(spread.alias("b"), F.col("a._key") == F.col("b._key"), "inner").filter(
-            F.col("a.vid") != F.col("b.nid")
-        ).select(
-            F.col("a.vid").alias("vid"), F.col("a.need").alias("need"), F.col("b.nid").alias("nid"),
-            F.col("b.nw").alias("nw"), _distance(cols, "a", "b").alias("dist"),
-        )
-        covered = Window.partitionBy("vid").orderBy("dist", "nid").rowsBetween(Window.unboundedPreceding, -1)
-        ranked = pairs.withColumns({
-            "_before": F.coalesce(F.sum("nw").over(covered), F.lit(0)),
-            "_cands": F.count(F.lit(1)).over(Window.partitionBy("vid")),
-        })
-        kept = ranked.filter(F.col("_before") < F.col("need"))
-        per = kept.groupBy("vid").agg(
-            F.max("dist").alias("_far"), F.sum("nw").alias("_got"), F.first("_cands").alias("_cands"),
-            F.first("need").alias("need"),
-        )
-        done = per.filter(
-            ((F.col("_got") >= F.col("need")) & (F.col("_far") <= F.lit(size))) | (F.col("_cands") >= F.lit(n_vec - 1))
-        ).select("vid")
-        # Each round is cut from the lineage, so later rounds never recompute earlier joins.
-        kept.join(done, "vid", "left_semi").select(
-            "vid", "nid", "dist", F.col("nw").cast("bigint").alias("nw")
-        ).write.mode("append").parquet(settled_dir)
-        pending = checkpoint(pending.join(done, "vid", "left_anti"))
-        if pending.isEmpty() or size >= span:
-            break
-        size *= 2
-    return spark.read.schema(schema).parquet(settled_dir)
+    count = vectors.count()
+    if count <= 1:
+        return vectors.sparkSession.createDataFrame([], "vid bigint, nid bigint, dist double, nw bigint")
+    share = min(1.0, BORDER_VECTORS / count)
+    some = vectors.where(F.pmod(seeded_hash(0, F.col("vid")), F.lit(1 << 30)) < int(share * (1 << 30)))
+    # With more than k vectors in each box, every vector finds its neighbours' greatest distance in its own.
+    boxes = Regions(some.select(*cols).toPandas().to_numpy(float), int(cell_cap * share), k + 1)
+    tasks = -(-len(boxes) // BOXES_PER_TASK)
+    kinds = ", ".join(f"{c} double" for c in cols)
+
+    def placed(parts):
+        for part in parts:
+            yield part.assign(box=boxes.home(part[cols].to_numpy()))
+
+    def searches(members: pd.DataFrame) -> pd.DataFrame:
+        rows = members.assign(need=k + 1 - members["w"])
+        rows = rows[rows["need"] > 0]
+        found = closest(rows, members, cols).groupby("vid").agg(far=("dist", "max"), got=("nw", "sum")).reindex(rows["vid"])
+        reach = np.where(found["got"] >= rows["need"].to_numpy(), found["far"], np.inf)
+        row, box = boxes.near(rows[cols].to_numpy(), reach)
+        return rows.iloc[row][["vid", *cols, "need"]].assign(box=box)
+
+    def search(rows: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
+        return closest(rows, members, cols)
+
+    doubles = vectors.select("vid", *[F.col(c).cast("double").alias(c) for c in cols], F.col("w").cast("long").alias("w"))
+    members = doubles.mapInPandas(placed, f"vid long, {kinds}, w long, box long").repartition(tasks, "box")
+    wanted = members.groupBy("box").applyInPandas(searches, f"vid long, {kinds}, need long, box long").repartition(tasks, "box")
+    found = wanted.groupBy("box").cogroup(members.groupBy("box")).applyInPandas(search, "vid long, need long, nid long, dist double, nw long")
+    covered = Window.partitionBy("vid").orderBy("dist", "nid").rowsBetween(Window.unboundedPreceding, -1)
+    nearest = found.withColumn("before", F.coalesce(F.sum("nw").over(covered), F.lit(0))).where("before < need")
+    return checkpoint(nearest.select("vid", "nid", "dist", "nw"))
 
 
 def smote(

@@ -120,6 +120,23 @@ def test_nearest_vectors_exact_on_dense_cluster(spark):
         assert sorted(got[i]) == sorted(np.argsort(d)[:3].tolist()), i
 
 
+def test_search_boxes_near_a_point_stay_few():
+    from meterlens.operators.regions import Regions
+
+    points = np.random.default_rng(4).normal(size=(20000, 6))
+    points[:9000, :4] = 0  # many clients never reach the higher tiers
+    boxes = Regions(points, 200, 6)
+    sizes = np.bincount(boxes.home(points))
+    assert sizes[sizes > 0].min() >= 6 and sizes.max() <= 200
+    some = points[::400]
+    away = np.linalg.norm(some[:, None] - points, axis=2)
+    reach = np.sort(away, axis=1)[:, 5]
+    row, box = boxes.near(some, reach)
+    for i in range(len(some)):
+        assert set(boxes.home(points[away[i] < reach[i]])) <= set(box[row == i].tolist())
+    assert len(row) < len(some) * len(boxes) / 5
+
+
 def test_typed_load_splits_every_row_once(spark):
     from meterlens.functions.dates import parse_dmy_date, parse_iso_date
     from meterlens.plans.loads import typed_load
