@@ -9,10 +9,12 @@ one step for each element plus a number of darts that depends on the signature's
 
 Documents that agree on a whole band of coordinates share a bucket. Pairs in a bucket whose
 signatures agree nearly often enough are compared shingle by shingle, and linked if their true
-similarity is the wanted one or more. Linked documents form classes, and members of one class
-need no comparison with each other. A bucket with many members outside its largest class compares
-all with the most central one only; members that are then still in different classes are dealt
-again by longer bands, as many as a pair of the wanted similarity needs to share a bucket.
+similarity is the wanted one or more. Linked documents form classes. A bucket with many members
+compares all with the most central one only. Members that are then still in different classes are
+dealt again by longer bands, as many as a pair of the wanted similarity needs to share a bucket, and
+those that share one form a family. Its texts outside its largest class are compared with all of it,
+block against block: each text is the row of a matrix, and one product counts the shingles that
+any two of them share. So no row is made for a pair that isn't alike.
 
 Defined results: equal texts are one class from the start; a text without words, or null, is
 alone in its class; a text with fewer words than a shingle is one element; rows with the same id
@@ -21,13 +23,12 @@ share a class; a row without id has no class.
 
 from __future__ import annotations
 
-from itertools import count
 from math import comb
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlens.llm.files import saved
@@ -35,14 +36,18 @@ from meterlens.llm.text import LOWER, WORD_BYTES, in_slices, mix, slices, span_h
 
 SHINGLE_WORDS = 5
 COORDINATES = 250
-#: Coordinates of a band in the first deal, and how many more it has in each later one.
+#: Coordinates of a band in the first deal, and in the one that finds families.
 BAND_ROWS = 5
+FAMILY_BAND_ROWS = 10
 #: The share of pairs of just the wanted similarity that may share no bucket in a deal.
 MISSED = 0.0005
-#: Members outside a bucket's largest class up to which all its pairs are compared, in the first deal.
-#: Each later deal allows ``FEW_GROWTH`` times as many, so that groups which no band parts are compared too.
+#: Members of a bucket up to which all its pairs are compared.
 FEW = 8
-FEW_GROWTH = 4
+#: Texts of a family, and bytes of text, in one block; a task compares two blocks at a time.
+BLOCK_ROWS = 1000
+BLOCK_BYTES = 8 << 20
+#: Shingles whose counts are laid out at a time.
+COLUMNS_AT_ONCE = 2048
 #: Bands whose keys are made at a time.
 BANDS_AT_ONCE = 64
 #: Standard errors below the wanted similarity down to which an estimate is checked.
@@ -213,41 +218,110 @@ def alike(pairs: DataFrame, signed: DataFrame, texts: DataFrame, similarity: flo
     return joined(near, texts, "text").where(F.arrow_udf(similarities, "double")("a_text", "b_text") >= similarity).select("a", "b")
 
 
+def shared_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """How many shingles each two of the texts share, and how many each has, repeats included."""
+    parts, start = [], 0
+    for part in slices(texts):
+        doc, element, weight = shingles(part, SHINGLE_WORDS)
+        parts.append((doc + start, element, weight.astype(np.int64)))
+        start += len(part)
+    doc, element, weight = (np.concatenate(column) for column in zip(*parts))
+    total = np.bincount(doc, weight, minlength=len(texts))
+    # The second, third, ... occurrence in a text counts as a shingle of its own.
+    nth = np.arange(weight.sum()) - np.repeat(np.cumsum(weight) - weight, weight)
+    doc, element = np.repeat(doc, weight), np.repeat(element, weight)
+    codes, found = pd.factorize(mix(element + mix(nth.astype(np.uint64))))
+    common = np.bincount(codes, minlength=len(found)) > 1
+    doc, codes = doc[common[codes]], (np.cumsum(common) - 1)[codes[common[codes]]]
+    order = np.argsort(codes, kind="stable")
+    doc, codes = doc[order], codes[order]
+    shared = np.zeros((len(texts), len(texts)), np.float32)
+    for low in range(0, int(common.sum()), COLUMNS_AT_ONCE):
+        rows = slice(*np.searchsorted(codes, [low, low + COLUMNS_AT_ONCE]))
+        counts = np.zeros((len(texts), COLUMNS_AT_ONCE), np.float32)
+        counts[doc[rows], codes[rows] - low] = 1
+        shared += counts @ counts.T
+    return shared, total
+
+
+def family_links(texts: pa.Array, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of texts that have the wanted similarity, as few as join all that are linked."""
+    shared, total = shared_shingles(texts)
+    left, ones, others = np.ones(len(texts), bool), [], []
+    for first in range(len(texts)):
+        waiting = [first] if left[first] else []
+        left[first] = False
+        while waiting:
+            one = waiting.pop()
+            new = np.flatnonzero((shared[one] / np.maximum(total[one] + total - shared[one], 1) >= similarity) & left)
+            left[new] = False
+            ones.append(np.full(len(new), one))
+            others.append(new)
+            waiting.extend(new.tolist())
+    return np.concatenate(ones), np.concatenate(others)
+
+
+def alike_in_families(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Links (``a``, ``b``) that join all texts of the wanted similarity in each ``family`` of ids.
+
+    Members with the same ``root`` are linked already.
+    """
+    sizes = members.groupBy("family", "root").agg(F.count("*").alias("n")).groupBy("family")
+    sizes = sizes.agg(F.max_by("root", F.struct("n", "root")).alias("main"))
+    rows = saved(merged(merged(texts, members, "id"), sizes, "family").select("family", "id", "text", (F.col("root") != F.col("main")).alias("outside")))
+
+    def blocks(outside: bool) -> Column:
+        own = F.col("outside") == outside
+        size = F.greatest(F.count_if(own) / BLOCK_ROWS, F.sum(F.when(own, F.octet_length("text"))) / BLOCK_BYTES)
+        return F.ceil(size).cast("int")
+
+    # Blocks outside the largest class come first; each of them meets all blocks after it.
+    counts = rows.groupBy("family").agg(blocks(True).alias("first"), blocks(False).alias("rest"))
+    own = F.pmod(F.xxhash64("id", "text"), F.when(F.col("outside"), F.col("first")).otherwise(F.col("rest"))).cast("int")
+    placed = merged(rows, counts, "family").withColumn("block", F.when(F.col("outside"), own).otherwise(own + F.col("first")))
+    others = F.sequence(F.lit(0), F.when(F.col("outside"), F.col("first") + F.col("rest")).otherwise(F.col("first")) - 1)
+    placed = placed.withColumn("other", F.explode(others)).where("other != block")
+    placed = placed.select("family", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "id", "text")
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids = table["id"].combine_chunks()
+        one, other = family_links(table["text"].combine_chunks(), similarity)
+        return pa.table({"a": ids.take(pa.array(one)), "b": ids.take(pa.array(other))})
+
+    kind = texts.schema["id"].dataType.simpleString()
+    return placed.groupBy("family", "one", "two").applyInArrow(compare, f"a {kind}, b {kind}")
+
+
+def still_apart(shared: DataFrame, found: DataFrame) -> DataFrame:
+    """Each ``id`` in a bucket with members of several classes, and the bucket's ``first`` id."""
+    mixed = with_class(shared, found).groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min("id").alias("first"))
+    return merged(shared, mixed.where("low != high").select("key", "first"), "key").select("id", "first").distinct()
+
+
 def near_copies(signed: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Each id that has a near-duplicate with its ``class_id``, as the module's docstring says."""
-    members, found = signed, None
-    for deal in count():
-        width, few = BAND_ROWS * (deal + 1), FEW * FEW_GROWTH**deal
-        keyed = dealt(members, width, bands_needed(width, similarity))
-        shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-        shared = saved(with_class(merged(keyed, shared, "key"), found))
-        largest = shared.groupBy("key", "root").agg(F.count("*").alias("part")).groupBy("key")
-        largest = largest.agg(F.max_by("root", F.struct("part", "root")).alias("main"), (F.sum("part") - F.max("part")).alias("outside"))
-        shared = saved(merged(shared, largest.where("outside > 0"), "key"))
-
-        small = shared.where(F.col("outside") <= few)
-        one = small.where("root != main").select("key", F.col("id").alias("a"), F.col("root").alias("a_root"))
-        other = small.select("key", "main", F.col("id").alias("b"), F.col("root").alias("b_root"))
-        pairs = merged(one, other, "key").where("a_root != b_root and (b_root = main or a < b)").select("a", "b")
-
-        large = shared.where(F.col("outside") > few)
-        last = large.isEmpty()
-        if not last:
-            central = large.withColumn("central", F.sum("n").over(Window.partitionBy("id")))
-            heads = central.groupBy("key").agg(F.max_by(F.struct("id", "root"), F.struct("central", -F.col("id"))).alias("head"))
-            star = merged(large, saved(heads), "key").where("head.root != root")
-            pairs = pairs.unionByName(star.select(F.col("head.id").alias("a"), F.col("id").alias("b")))
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        links = alike(pairs, signed, texts, similarity)
-        if found is not None:
-            links = links.unionByName(found.select(F.col("id").alias("a"), F.col("class_id").alias("b")))
-        found = connected(links)
-        if last:
-            return found
-        mixed = with_class(large.select("id", "key"), found)
-        mixed = mixed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-        again = merged(large, mixed, "key", "left_semi").select("id").distinct()
-        members = saved(merged(signed, again, "id", "left_semi"))
+    keyed = dealt(signed, BAND_ROWS, bands_needed(BAND_ROWS, similarity))
+    sizes = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    shared = saved(merged(keyed, sizes, "key"))
+
+    small = shared.where(F.col("n") <= FEW)
+    pairs = merged(small.select("key", F.col("id").alias("a")), small.select("key", F.col("id").alias("b")), "key").where("a < b")
+    large = shared.where(F.col("n") > FEW)
+    central = large.withColumn("central", F.sum("n").over(Window.partitionBy("id")))
+    heads = saved(central.groupBy("key").agg(F.max_by("id", F.struct("central", -F.col("id"))).alias("head")))
+    star = merged(large, heads, "key").where("head != id").select(F.least("head", "id").alias("a"), F.greatest("head", "id").alias("b"))
+    links = saved(alike(pairs.select("a", "b").unionByName(star).distinct(), signed, texts, similarity))
+    found = connected(links)
+
+    again = saved(still_apart(large.select("id", "key"), found).select("id").distinct())
+    if again.isEmpty():
+        return found
+    keyed = saved(dealt(merged(signed, again, "id", "left_semi"), FAMILY_BAND_ROWS, bands_needed(FAMILY_BAND_ROWS, similarity)))
+    apart = saved(still_apart(keyed, found))
+    families = connected(apart.select(F.col("id").alias("a"), F.col("first").alias("b")))
+    members = with_class(apart.select("id").distinct(), families).withColumnRenamed("root", "family")
+    more = alike_in_families(saved(with_class(members, found)), texts, similarity)
+    return connected(links.unionByName(more))
 
 
 def connected(links: DataFrame) -> DataFrame:

@@ -71,6 +71,30 @@ def test_pairs_are_found_in_a_large_family_with_common_text(spark):
     assert sum(r.class_id == r.doc_id // 2 * 2 for r in found) >= 998
 
 
+def test_a_large_family_makes_few_pairs(spark, monkeypatch):
+    pairs, alike = [], minhash.alike
+    monkeypatch.setattr(minhash, "alike", lambda found, *rest: pairs.append(found.count()) or alike(found, *rest))
+    rows = form_pairs(500, 400, 45, 54)
+    minhash.classes(spark.createDataFrame(rows, "doc_id long, text string")).count()
+    assert sum(pairs) < 10 * len(rows)
+
+
+def test_families_are_compared_across_all_blocks(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "BLOCK_ROWS", 7)
+    rows = form_pairs(30, 100, 12, 12)
+    texts = spark.createDataFrame(rows, "id long, text string")
+    members = spark.createDataFrame([(i, 0, 0 if i < 20 else i) for i, _ in rows], "id long, family long, root long")
+    found = {tuple(sorted((r.a, r.b))) for r in minhash.alike_in_families(members, texts, 0.8).collect()}
+    assert found >= {(i, i + 1) for i in range(20, 60, 2)} and all(a // 2 == b // 2 for a, b in found)
+
+
+def test_family_links_count_repeated_shingles():
+    one, other = "a b c d e " * 8, "a b c d e " * 7 + "v w x y z"
+    assert 0.7 < similarity(one, other) < 0.8
+    assert [len(x) for x in minhash.family_links(pa.array([one, other, None]), similarity(one, other))] == [1, 1]
+    assert [len(x) for x in minhash.family_links(pa.array([one, other, None]), 0.8)] == [0, 0]
+
+
 def test_no_table_of_ids_is_broadcast(spark, capsys):
     df = spark.createDataFrame([(k, f"one two three four five {k % 3}") for k in range(9)], "doc_id long, text string")
     minhash.keep_first(df).explain()
