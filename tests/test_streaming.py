@@ -53,6 +53,12 @@ def test_client_features_survive_restart(spark, tmp_path):
     assert rows["b"].invoices == 2 and rows["b"].broken_invoices == 1 and rows["b"].counter_type_GAZ
 
 
+def test_a_batch_saves_only_its_own_changes_of_the_state(spark, tmp_path):
+    table, ckpt = str(tmp_path / "table"), tmp_path / "ckpt"
+    _two_sittings(spark, tmp_path, lambda feed: [streams.start_client_features(feed, table, str(ckpt))])
+    assert {f.name.split("_")[0].split(".")[0] for f in ckpt.glob("state/0/*/*.changelog")} >= {"1", "2"}
+
+
 def test_alerts_and_monthly_totals(spark, tmp_path):
     alerts_table, monthly_table = str(tmp_path / "alerts"), str(tmp_path / "monthly")
     clients = spark.createDataFrame([("a", "60", "11", "101", "01/01/2000", 0), ("b", "61", "51", "102", "01/01/2000", 1)], CLIENT_TRAIN)
