csv_billing_load: count distinct values in short rows

Symptom: Tasks of the column report held so much that they spill on large tables.
Evidence: All columns were counted at once, so each distinct value took a row as wide as the table. With 0.10 GB of tables, one task held 386 MB.
Fix: Columns of the same type are counted together, as rows of a column's name and one value; the report's rows are unchanged.
Effect: at 1 GB of input CPU 3606 -> 2272 s, shuffle 0.90 -> 0.83 GB, spill 1.36 -> 0.00 GB, read 12.64 -> 12.65 GB, longest task 96 -> 72 s, peak JVM execution memory of a task 940 -> 302 MB; at 6 GB of input CPU 17592 -> 10886 s, shuffle 5.37 -> 5.07 GB, spill 9.57 -> 0.81 GB, read 76.02 -> 76.05 GB, longest task 115 -> 101 s, peak JVM execution memory of a task 2114 -> 883 MB; with hot keys, at 1 GB of input CPU 3079 -> 2028 s, shuffle 0.90 -> 0.83 GB, spill 1.36 -> 0.00 GB, read 12.59 -> 12.60 GB, longest task 77 -> 64 s, peak JVM execution memory of a task 1007 -> 302 MB.

@@ -66,21 +66,34 @@ def csv_billing_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def column_report(table: DataFrame, name: str, quarantined: int) -> DataFrame:
     """One row for each column of a loaded table."""
-    counts = table.agg(
-        F.count("*").alias("loaded"),
-        *(F.struct(F.count(c).alias("non_null"), F.count_distinct(c).alias("distinct_values")).alias(c) for c in table.columns),
-    )
-    columns = [
-        F.struct(F.lit(c).alias("column_name"), F.lit(kind).alias("column_type"), f"{c}.non_null", f"{c}.distinct_values")
-        for c, kind in table.dtypes
-    ]
-    long = counts.select("loaded", F.explode(F.array(*columns)).alias("c"))
-    return long.select(
-        F.lit(name).alias("table_name"), "c.column_name", "c.column_type", "loaded",
-        F.lit(quarantined).cast("bigint").alias("quarantined"), "c.non_null", "c.distinct_values",
+    columns = [F.struct(F.lit(c).alias("column_name"), F.lit(kind).alias("column_type")) for c, kind in table.dtypes]
+    listed = table.agg(F.count("*").alias("loaded")).select("loaded", F.explode(F.array(*columns)).alias("c"))
+    # A column without any value has no counts.
+    report = listed.select("loaded", "c.*").join(value_counts(table), "column_name", "left")
+    return report.select(
+        F.lit(name).alias("table_name"), "column_name", "column_type", "loaded",
+        F.lit(quarantined).cast("bigint").alias("quarantined"),
+        *(F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("non_null", "distinct_values")),
     )
 
 
+def value_counts(table: DataFrame) -> DataFrame:
+    """Exact counts of the non-null and distinct values of each column that has any.
+
+    Columns of the same type are counted together, as rows of a column's name and a value. Tasks then hold
+    the values of one type in short rows; counting all columns at once takes a row as wide as the table for each value.
+    """
+    same_type: dict[str, list[str]] = {}
+    for c, kind in table.dtypes:
+        same_type.setdefault(kind, []).append(c)
+    counts = []
+    for columns in same_type.values():
+        values = table.unpivot([], columns, "column_name", "value").where("value IS NOT NULL")
+        repeats = values.groupBy("column_name", "value").agg(F.count("*").alias("n"))
+        counts.append(repeats.groupBy("column_name").agg(F.sum("n").alias("non_null"), F.count("*").alias("distinct_values")))
+    return reduce(DataFrame.unionByName, counts)
+
+
 def inferred_load(spark: SparkSession, clients_csv: str, invoices_csv: str) -> DataFrame:
     """Client register and its invoices read from CSV with inferred types, joined per invoice.
 

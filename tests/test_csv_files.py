@@ -1,7 +1,9 @@
 import csv
 import datetime
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterlens.functions.dates import parse_dmy_date, parse_iso_date
 from meterlens.plans import loads
@@ -84,6 +86,22 @@ def test_reports_every_column(spark, tmp_path):
     assert report["invoice_test", "received_at"] == ("timestamp", 0, 0, 0, 0)
 
 
+def test_counts_values_in_short_rows(spark):
+    # Invented rows: a repeat, a column without values, both zeros and not-a-number twice.
+    rows = [(1, "a", None, 0.0, 0), (1, "a", None, -0.0, 0), (2, "A", None, float("nan"), 3600), (None, "", None, float("nan"), None)]
+    table = spark.createDataFrame(rows, "n int, code string, nothing string, x double, seconds long")
+    table = table.select("n", "code", "nothing", "x", F.timestamp_seconds("seconds").alias("at"))
+    report = loads.column_report(table, "t", 5)
+    assert {r.column_name: tuple(r)[2:] for r in report.collect()} == {
+        "n": ("int", 4, 5, 3, 2), "code": ("string", 4, 5, 4, 3), "nothing": ("string", 4, 5, 0, 0),
+        "x": ("double", 4, 5, 4, 2), "at": ("timestamp", 4, 5, 3, 2),
+    }
+    # Rows are counted by a column's name and one value, however many columns there are.
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    widths = {len(row.split(", ")) for row in re.findall(r"Expand \[.*\], \[(.*)\]", plan)}
+    assert widths == {2}
+
+
 def test_inferred_scan_reads_codes_as_numbers(spark, tmp_path):
     path = write(tmp_path / "clients.csv", CLIENTS, [["1", "c1", "101", "60", "11", "31/12/1994"]])
     assert dict(read_csv_inferred(spark, path).dtypes)["disrict"] == "int"
