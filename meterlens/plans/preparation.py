impute_mean: aggregate the invoices once

Symptom: Filling missing changes with their means shuffled seven times the size of the tables read.
Evidence: The clients' profile was made from the invoices twice, once for the means and once for the result. With 0.07 GB of tables: 496 MB of shuffle written, 10.7 million rows read.
Fix: The profile, one short row for each client, is saved once; the means and the result both read it from there.
Effect: at 1 GB of input CPU 975 -> 719 s, shuffle 5.31 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 0.59 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 956 -> 956 MB; at 6 GB of input CPU 4965 -> 2556 s, shuffle 35.90 -> 17.95 GB, spill 0.00 -> 0.00 GB, read 7.04 -> 3.52 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 621 -> 621 MB; with hot keys, at 1 GB of input CPU 1050 -> 511 s, shuffle 4.93 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 0.58 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 1023 -> 1023 MB.

@@ -53,7 +53,8 @@ def impute_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Max-change features with NULLs filled by each column's mean."""
     clients, invoices = features.billing_tables(spark, sf_dir)
     cols = [f"{t}_max_change" for t in TIERS]
-    profile = features.client_profile(clients, invoices, "max_change").select("client_id", *cols)
+    # Read for the means and again to fill them in; the invoices are aggregated once.
+    profile = checkpoint(features.client_profile(clients, invoices, "max_change").select("client_id", *cols))
     return impute_with_means(profile, cols)
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterlens.operators.cleaning import clean_invoices
-from meterlens.plans import audits, features
+from meterlens.plans import audits, features, preparation
 from meterlens.schemas import CLIENT_TRAIN, INVOICE
 
 CLIENTS = [
@@ -91,6 +91,15 @@ def test_max_change_reads_raw_invoices(spark, folder):
     assert out["B"].consommation_level_1_max_change is None
 
 
+def test_mean_fills_clients_with_one_invoice(spark, folder):
+    filled = preparation.impute_mean(spark, folder)
+    # The profile isn't made from the invoices again after its means are known.
+    plan = filled._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "invoice_train" not in plan
+    # A alone has changes to average. Its third invoice came twice; D has no valid one.
+    assert {r.client_id: tuple(r)[1:] for r in filled.collect()} == dict.fromkeys("ABC", (800.0, 100.0, 0.0, 0.0))
+
+
 def test_gaps_and_cadence(spark, folder):
     gaps = _by(audits.invoice_gaps(spark, folder), "invoice_id")
     assert [gaps[i].gap_months for i in [3, 4, 5]] == [4.0, 0.0, 2.5]
